@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ridelake.operators import marts, star, trips, weather, zones
+from ridelake.plans import sqlparts
 from ridelake.plans.inputs import Inputs
+from ridelake.sources.schemas import TRIP_COLUMNS
 
 
 def kpi_daily(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,3 +112,80 @@ def star_performance(spark: SparkSession, folder: str) -> DataFrame:
 def star_weather_impact(spark: SparkSession, folder: str) -> DataFrame:
     """Warehouse copy of the weather impact mart, column subset."""
     return star.star_weather_impact(Inputs(spark, folder).impact())
+
+
+# DuckDB SQL stating what the queries above return, over the source tables as views.
+_P = sqlparts
+KPI_DAILY_SQL = _P.with_ctes(_P.CLEAN_TRIPS, _P.KPI_DAILY) + "\nSELECT * FROM daily ORDER BY day"
+KPI_ZONE_SQL = _P.with_ctes(_P.CLEAN_TRIPS, _P.ZONES, _P.ZONE_KPIS) + "\nSELECT * FROM zone_kpis ORDER BY nb_trips DESC"
+DM_PERFORMANCE_SQL = _P.with_ctes(_P.CLEAN_TRIPS, _P.ZONES, _P.PERFORMANCE) + "\nSELECT * FROM performance"
+API_EXPORT_SQL = (
+    _P.with_ctes(_P.CLEAN_TRIPS, _P.ZONES, _P.PERFORMANCE)
+    + "\nSELECT day, zone_id, zone_name, borough, nb_trips, avg_fare_usd FROM performance"
+)
+WEATHER_DAILY_SQL = _P.with_ctes(_P.WEATHER_HOURS, _P.WEATHER_DAILY) + "\nSELECT * FROM weather_by_day"
+DM_WEATHER_IMPACT_SQL = (
+    _P.with_ctes(_P.CLEAN_TRIPS, _P.KPI_DAILY, _P.WEATHER_HOURS, _P.WEATHER_DAILY, _P.IMPACT) + "\nSELECT * FROM impact"
+)
+ZONES_CLEAN_SQL = _P.with_ctes(_P.ZONES) + "\nSELECT CAST(zone_id AS INTEGER) AS zone_id, borough, zone_name, service_zone FROM zones"
+WEATHER_REJECTS_SQL = _P.with_ctes(_P.WEATHER_HOURS) + """
+SELECT month, CAST(position AS INTEGER) AS position, datetime,
+       CASE WHEN date IS NULL THEN 'bad_time' ELSE 'null_value' END AS reason
+FROM positions
+WHERE date IS NULL OR temperature_2m IS NULL OR precipitation IS NULL OR windspeed_10m IS NULL OR weathercode IS NULL
+UNION ALL
+SELECT month, CAST(NULL AS INTEGER), CAST(NULL AS VARCHAR), 'no_data' FROM weather_docs
+WHERE hourly IS NULL OR hourly.time IS NULL"""
+FILTER_OUTLIERS_SQL = """
+SELECT * FROM trip_records
+WHERE trip_distance > 0 AND trip_distance < 100 AND NOT isnan(trip_distance)
+  AND total_amount > 0 AND NOT isnan(total_amount)"""
+IMPUTE_MISSING_SQL = """
+SELECT * REPLACE (CASE WHEN passenger_count IS NULL OR isnan(passenger_count) THEN 0.0
+                       ELSE passenger_count END AS passenger_count)
+FROM trip_records"""
+TRIP_REJECTS_SQL = """
+WITH labelled AS (
+  SELECT *,
+    CASE
+      WHEN tpep_pickup_datetime IS NULL OR tpep_dropoff_datetime IS NULL
+           OR PULocationID IS NULL OR DOLocationID IS NULL THEN 'null_key'
+      WHEN NOT COALESCE(fare_amount > 0 AND fare_amount < 500 AND NOT isnan(fare_amount), false) THEN 'fare'
+      WHEN NOT COALESCE(trip_distance > 0 AND trip_distance < 200 AND NOT isnan(trip_distance), false) THEN 'distance'
+      WHEN NOT COALESCE(passenger_count > 0 AND passenger_count <= 8 AND NOT isnan(passenger_count), false) THEN 'passengers'
+    END AS reason
+  FROM trip_records
+),
+repeats AS (
+  SELECT * EXCLUDE (reason),
+         row_number() OVER (PARTITION BY """ + ", ".join(TRIP_COLUMNS) + """) AS copy_no
+  FROM labelled WHERE reason IS NULL
+)
+SELECT * FROM labelled WHERE reason IS NOT NULL
+UNION ALL
+SELECT * EXCLUDE (copy_no), 'duplicate' AS reason FROM repeats WHERE copy_no > 1"""
+SILVER_TRIPS_SQL = _P.with_ctes(_P.CLEAN_TRIPS) + """
+SELECT * EXCLUDE (VendorID), CAST(tpep_pickup_datetime AS DATE) AS pickup_date,
+       sha256(CAST(VendorID AS VARCHAR)) AS vendor_pseudo
+FROM clean"""
+SILVER_WEATHER_SQL = _P.with_ctes(_P.WEATHER_HOURS) + "\nSELECT * FROM hours"
+DIM_DATE_SQL = _P.with_ctes(_P.CLEAN_TRIPS, _P.KPI_DAILY) + """
+SELECT day AS date_id, CAST(year(day) AS INTEGER) AS year, CAST(month(day) AS INTEGER) AS month,
+       CAST(day(day) AS INTEGER) AS day_of_month, CAST(dayofweek(day) + 1 AS INTEGER) AS day_of_week
+FROM daily"""
+DIM_ZONE_SQL = (
+    _P.with_ctes(_P.CLEAN_TRIPS, _P.ZONES, _P.ZONE_KPIS)
+    + "\nSELECT zone_id, nb_trips, avg_fare_usd, total_revenue_usd FROM zone_kpis"
+)
+DIM_WEATHER_SQL = _P.with_ctes(_P.CLEAN_TRIPS, _P.KPI_DAILY, _P.WEATHER_HOURS, _P.WEATHER_DAILY, _P.IMPACT) + """
+SELECT day AS date_id, avg_temp_c, min_temp_c, max_temp_c, total_precip_mm, avg_wind_kmh,
+       weather_condition, temp_category
+FROM impact"""
+FACT_TRIPS_SQL = _P.with_ctes(_P.CLEAN_TRIPS, _P.KPI_DAILY) + """
+SELECT day AS date_id, nb_trips, avg_distance_km, avg_fare_usd, total_revenue_usd, avg_passengers FROM daily"""
+STAR_PERFORMANCE_SQL = _P.with_ctes(_P.CLEAN_TRIPS, _P.ZONES, _P.PERFORMANCE) + """
+SELECT day, zone_id, nb_trips, total_revenue_usd, avg_fare_usd, avg_distance_km, avg_passengers, avg_tip_usd
+FROM performance"""
+STAR_WEATHER_IMPACT_SQL = _P.with_ctes(_P.CLEAN_TRIPS, _P.KPI_DAILY, _P.WEATHER_HOURS, _P.WEATHER_DAILY, _P.IMPACT) + """
+SELECT day, nb_trips, avg_fare_usd, total_revenue_usd, avg_temp_c, total_precip_mm, weather_condition, temp_category
+FROM impact"""
