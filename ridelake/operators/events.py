@@ -10,6 +10,8 @@ of a message (same topic, partition and offset) count once.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -55,28 +57,35 @@ def decode_events(messages: DataFrame, keep_value: bool = False) -> DataFrame:
     string as is, a number as its JSON text), ``malformed`` (the value is not a JSON
     object) and ``servable`` (well formed with every required field present). Unknown
     fields are ignored.
+
+    Both parses are produced by one generator row (``inline`` of a one-element array), so
+    each payload is parsed exactly once per schema however many fields are read later;
+    without it the optimizer would inline the parser into every field access.
     """
+    parses = F.struct(
+        F.from_json("value", PAYLOAD_AS_TEXT, {"columnNameOfCorruptRecord": _CORRUPT}).alias("_text"),
+        F.from_json("value", PAYLOAD_TYPED).alias("_typed"),
+    )
     parsed = messages.select(
         *MESSAGE_KEY,
         "broker_ts",
         *(["value"] if keep_value else []),
-        F.from_json("value", PAYLOAD_AS_TEXT, {"columnNameOfCorruptRecord": _CORRUPT}).alias("_text"),
-        F.from_json("value", PAYLOAD_TYPED).alias("_typed"),
+        F.inline(F.array(parses)),
     )
     malformed = F.col("_text").isNull() | F.col(f"_text.{_CORRUPT}").isNotNull()
-    typed = [
-        F.when(~malformed, _typed_value(f.name, f.dataType)).alias(f.name) for f in EVENT_FIELDS.fields
-    ]
-    optional = [F.when(~malformed, F.col(f"_text.{f}")).alias(f) for f in OPTIONAL_EVENT_FIELDS]
-    decoded = parsed.select(
+    flagged = parsed.withColumn("malformed", malformed)
+    ok = ~F.col("malformed")
+    typed = [F.when(ok, _typed_value(f.name, f.dataType)).alias(f.name) for f in EVENT_FIELDS.fields]
+    optional = [F.when(ok, F.col(f"_text.{f}")).alias(f) for f in OPTIONAL_EVENT_FIELDS]
+    decoded = flagged.select(
         *MESSAGE_KEY,
         "broker_ts",
         *(["value"] if keep_value else []),
         *typed,
         *optional,
-        malformed.alias("malformed"),
+        "malformed",
     )
-    servable = ~F.col("malformed")
+    servable = ok
     for f in REQUIRED_EVENT_FIELDS:
         servable = servable & F.col(f).isNotNull()
     return decoded.withColumns(
@@ -85,8 +94,14 @@ def decode_events(messages: DataFrame, keep_value: bool = False) -> DataFrame:
 
 
 def one_per_message(df: DataFrame) -> DataFrame:
-    """Keep one row per (topic, partition, offset); redelivered copies are identical."""
-    return df.dropDuplicates(list(MESSAGE_KEY))
+    """Keep one row per (topic, partition, offset).
+
+    Redelivered copies of a message are equal in every column, so removing rows equal in
+    all (projected) columns keeps exactly one row per message. Grouping on the values
+    themselves plans a hash aggregate with a map-side partial step, and only the columns
+    projected before this call travel through the shuffle.
+    """
+    return df.dropDuplicates()
 
 
 DECODED_COLUMNS = (
@@ -102,27 +117,33 @@ DECODED_COLUMNS = (
 
 def decode_ride_events(messages: DataFrame) -> DataFrame:
     """One decoded row per distinct message, with ``malformed`` marking non-objects."""
-    return one_per_message(decode_events(messages)).select(*DECODED_COLUMNS)
+    return one_per_message(decode_events(messages).select("topic", *DECODED_COLUMNS)).select(*DECODED_COLUMNS)
+
+
+SERVED_COLUMNS = ("broker_ts", *REQUIRED_EVENT_FIELDS, "event_time", *OPTIONAL_EVENT_FIELDS)
 
 
-def served_events(messages: DataFrame) -> DataFrame:
+def served_events(messages: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Decoded events that can be served, one per distinct message.
 
-    Rows are filtered before copies are removed (copies are equal, so the order does not
-    matter) and only the columns a consumer reads survive column pruning into the shuffle.
+    ``columns`` names the event columns the caller reads (all by default); the message key
+    is always kept. Rows are filtered and projected before copies are removed, so the
+    shuffle carries only those columns.
     """
-    return one_per_message(decode_events(messages).filter(F.col("servable")))
+    wanted = [c for c in (SERVED_COLUMNS if columns is None else columns) if c not in MESSAGE_KEY]
+    return one_per_message(decode_events(messages).filter(F.col("servable")).select(*MESSAGE_KEY, *wanted))
 
 
 def ride_event_rejects(messages: DataFrame) -> DataFrame:
     """Distinct messages that cannot be served, with the raw value and the reason."""
     rejected = decode_events(messages, keep_value=True).filter(~F.col("servable"))
-    return one_per_message(rejected).select(
-        "msg_partition",
-        "msg_offset",
-        "value",
-        F.when(F.col("malformed"), F.lit("malformed")).otherwise(F.lit("missing_field")).alias("reason"),
-    )
+    return one_per_message(
+        rejected.select(
+            *MESSAGE_KEY,
+            "value",
+            F.when(F.col("malformed"), F.lit("malformed")).otherwise(F.lit("missing_field")).alias("reason"),
+        )
+    ).select("msg_partition", "msg_offset", "value", "reason")
 
 
 def archive_rows(messages: DataFrame) -> DataFrame:
@@ -133,14 +154,14 @@ def archive_rows(messages: DataFrame) -> DataFrame:
     """
     parsed = decode_events(messages, keep_value=True).filter(~F.col("malformed"))
     day = utc_date(F.col("broker_ts"))
-    return one_per_message(parsed).select(
-        "msg_partition",
-        "msg_offset",
+    rows = parsed.select(
+        *MESSAGE_KEY,
         F.col("value").alias("payload"),
         F.date_format(day, "yyyy").alias("year"),
         F.date_format(day, "MM").alias("month"),
         F.date_format(day, "dd").alias("day"),
     )
+    return one_per_message(rows).drop("topic")
 
 
 SERVING_COLUMNS = (
@@ -352,7 +373,7 @@ def amount_quantiles(
     ).filter(F.col("amount").isNotNull())
 
 
-def active_taxis_daily(events: DataFrame, rsd: float = 0.01) -> DataFrame:
+def active_taxis_daily(events: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Per UTC event day: exact served events and the approximate number of distinct taxis.
 
     HyperLogLog++ sketches (relative standard deviation ``rsd``) merge map-side, so one

@@ -93,5 +93,6 @@ class Inputs:
     def performance(self) -> DataFrame:
         return marts.dm_performance(self.mart_trips(), self.zones())
 
-    def served(self) -> DataFrame:
-        return ev.served_events(self.messages())
+    def served(self, columns: list[str] | None = None) -> DataFrame:
+        """Served events, one per message, carrying only ``columns`` (all when None)."""
+        return ev.served_events(self.messages(), columns)

@@ -9,6 +9,9 @@ from ridelake.plans import sqlparts
 from ridelake.plans.inputs import Inputs
 
 
+_LATEST = ["taxi_id", "timestamp", "pickup_lat", "pickup_lon", "dropoff_lat", "dropoff_lon", "speed", "fare"]
+
+
 def decode_ride_events(spark: SparkSession, folder: str) -> DataFrame:
     """Typed event rows, one per distinct message, marking messages that are not JSON objects."""
     return ev.decode_ride_events(Inputs(spark, folder).messages())
@@ -31,62 +34,62 @@ def serving_events(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_events(spark: SparkSession, folder: str, n: int | None = 10) -> DataFrame:
     """The most recent served events by event time."""
-    return ev.latest_events(Inputs(spark, folder).served(), n)
+    return ev.latest_events(Inputs(spark, folder).served(_LATEST), n)
 
 
 def events_count(spark: SparkSession, folder: str) -> DataFrame:
     """Number of served events."""
-    return ev.events_count(Inputs(spark, folder).served())
+    return ev.events_count(Inputs(spark, folder).served([]))
 
 
 def realtime_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """Mean and total passenger amount and mean distance over served events."""
-    return ev.realtime_kpis(Inputs(spark, folder).served())
+    return ev.realtime_kpis(Inputs(spark, folder).served(["total_amount", "trip_distance"]))
 
 
 def flag_anomalies(spark: SparkSession, folder: str, threshold: float = ev.ANOMALY_THRESHOLD) -> DataFrame:
     """Each served event flagged when its amount exceeds the threshold."""
-    return ev.flag_anomalies(Inputs(spark, folder).served(), threshold)
+    return ev.flag_anomalies(Inputs(spark, folder).served(["total_amount"]), threshold)
 
 
 def amount_histogram(spark: SparkSession, folder: str, bins: int = 15) -> DataFrame:
     """Served event amounts in equal-width bins from the minimum to the maximum."""
-    return ev.amount_histogram(Inputs(spark, folder).served(), bins)
+    return ev.amount_histogram(Inputs(spark, folder).served(["total_amount"]), bins)
 
 
 def trips_by_borough(spark: SparkSession, folder: str) -> DataFrame:
     """Served events per pickup borough, largest first."""
-    return ev.trips_by_borough(Inputs(spark, folder).served())
+    return ev.trips_by_borough(Inputs(spark, folder).served(["pickup_borough"]))
 
 
 def payment_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Count and share of served events per payment type."""
-    return ev.payment_mix(Inputs(spark, folder).served())
+    return ev.payment_mix(Inputs(spark, folder).served(["payment_type"]))
 
 
 def revenue_by_borough(spark: SparkSession, folder: str) -> DataFrame:
     """Mean passenger amount per pickup borough, lowest first."""
-    return ev.revenue_by_borough(Inputs(spark, folder).served())
+    return ev.revenue_by_borough(Inputs(spark, folder).served(["pickup_borough", "total_amount"]))
 
 
 def coerce_event_numbers(spark: SparkSession, folder: str) -> DataFrame:
     """Numeric amount, distance and passenger count of each served event."""
-    return ev.coerce_event_numbers(Inputs(spark, folder).served())
+    return ev.coerce_event_numbers(Inputs(spark, folder).served(["total_amount", "trip_distance", "passenger_count"]))
 
 
 def approx_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate quartiles, 90th and 99th percentiles of served event amounts."""
-    return ev.amount_quantiles(Inputs(spark, folder).served())
+    return ev.amount_quantiles(Inputs(spark, folder).served(["total_amount"]))
 
 
 def approx_active_taxis_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate distinct taxis sending served events per UTC day."""
-    return ev.active_taxis_daily(Inputs(spark, folder).served())
+    return ev.active_taxis_daily(Inputs(spark, folder).served(["timestamp", "taxi_id"]))
 
 
 def events_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     """Served events, fares and late events per event-time hour (batch form)."""
-    return ev.events_by_hour(Inputs(spark, folder).served())
+    return ev.events_by_hour(Inputs(spark, folder).served(["event_time", "fare", "broker_ts"]))
 
 
 # DuckDB SQL stating what the queries above return, over the source tables as views.
