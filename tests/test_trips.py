@@ -101,7 +101,7 @@ def test_impute_fills_null_and_nan_only(spark):
     assert out == {1: 5.0, 2: 0.0, 3: 0.0}
 
 
-def test_reference_chain_keeps_two_of_four(spark):
+def test_filter_dedupe_hash_chain_keeps_two_of_four(spark):
     df = spark.createDataFrame([(1, 5.0, 20.0), (1, 5.0, 20.0), (2, -3.0, 15.0), (3, 8.0, 30.0)], SHORT)
     out = trips.pseudonymize(trips.deduplicate(trips.filter_outliers(df)), output=None).collect()
     assert len(out) == 2 and all(len(r.VendorID) == 64 for r in out)
