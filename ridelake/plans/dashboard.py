@@ -112,7 +112,7 @@ FROM impact GROUP BY weather_condition, temp_category"""
 ZONE_WEATHER_PERFORMANCE_SQL = _P.with_ctes(*_DAILY, _P.ZONES, _P.WEATHER_HOURS, _P.WEATHER_DAILY, _P.IMPACT) + """
 SELECT t.PULocationID AS zone_id, z.zone_name, COALESCE(i.weather_condition, 'Sec') AS weather_condition,
        count(DISTINCT t.day) AS days, count(*) AS nb_trips, count(*) / count(DISTINCT t.day) AS trips_per_day,
-       avg(t.fare_amount) AS avg_fare_usd
+       CAST(sum(CAST(t.fare_amount AS DECIMAL(38, 6))) AS DOUBLE) / count(t.fare_amount) AS avg_fare_usd
 FROM mart t LEFT JOIN impact i ON t.day = i.day LEFT JOIN zones z ON t.PULocationID = z.zone_id
 GROUP BY t.PULocationID, z.zone_name, COALESCE(i.weather_condition, 'Sec')"""
 TRIPS_SUMMARY_SQL = _P.with_ctes(*_DAILY) + f"""
