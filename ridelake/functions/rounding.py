@@ -28,15 +28,40 @@ def mean_half_up(expr: str, digits: int = 2, scale: int = INPUT_SCALE) -> Column
     ``expr`` is a SQL expression (usually a column name). Null when no value is present.
     """
     value = _decimal_sql(expr, scale)
-    total = f"sum({value})"
-    n = f"count({value})"
+    return F.expr(half_up_quotient(f"sum({value})", f"count({value})", digits))
+
+
+def half_up_quotient(total: str, n: str, digits: int = 2) -> str:
+    """SQL for ``total / n`` rounded half up to ``digits``, for an exact decimal ``total``.
+
+    ``total`` and ``n`` are SQL expressions (aggregates or columns). Null when ``n`` is 0.
+    """
     unit = 10**digits
-    return F.expr(
+    return (
         f"CASE WHEN {n} > 0 THEN sign({total}) * "
         f"((abs({total}) * {2 * unit} + {n}) div (2 * {n})) / {unit}D END"
     )
 
 
+def mean_of_sums_half_up(sum_col: str, count_col: str, digits: int = 2) -> Column:
+    """Aggregate: mean from pre-aggregated exact sums and counts, rounded half up.
+
+    Re-aggregating ``sum(sum_col) / sum(count_col)`` gives the same exact mean as averaging
+    the original rows, so coarser marts can be derived from a finer pre-aggregate.
+    """
+    return F.expr(half_up_quotient(f"sum({sum_col})", f"sum({count_col})", digits))
+
+
+def decimal_sum(expr: str, scale: int = INPUT_SCALE) -> Column:
+    """Aggregate: exact decimal sum of ``expr`` (for later re-aggregation)."""
+    return F.expr(f"sum({_decimal_sql(expr, scale)})")
+
+
+def round_decimal_half_up(col: str, digits: int = 2) -> Column:
+    """Round an exact decimal column half up and return it as double."""
+    return F.expr(f"CAST(round({col}, {digits}) AS DOUBLE)")
+
+
 def sum_half_up(expr: str, digits: int = 2, scale: int = INPUT_SCALE) -> Column:
     """Aggregate: exact sum of ``expr`` rounded half up to ``digits`` (null when no value)."""
     return F.expr(f"CAST(round(sum({_decimal_sql(expr, scale)}), {digits}) AS DOUBLE)")

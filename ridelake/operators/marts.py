@@ -12,7 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.functions.labels import temp_category, weather_condition
-from ridelake.functions.rounding import mean_half_up, sum_half_up
+from ridelake.functions.rounding import (
+    decimal_sum,
+    half_up_quotient,
+    mean_half_up,
+    mean_of_sums_half_up,
+    round_decimal_half_up,
+    sum_half_up,
+)
 from ridelake.operators.sizing import broadcast_if_small
 from ridelake.operators.zones import join_zones
 
@@ -120,3 +127,87 @@ def dm_weather_impact(daily: DataFrame, weather_by_day: DataFrame, unknown_label
         weather_condition(F.col("total_precip_mm"), unknown_label).alias("weather_condition"),
         temp_category(F.col("avg_temp_c"), unknown_label).alias("temp_category"),
     )
+
+
+# Shared pre-aggregate -------------------------------------------------------------------
+#
+# The three trip marts are all sums and means over pickup day and zone. One pass over the
+# trips builds exact decimal sums and counts per day and zone; the marts are then
+# re-aggregations of that small table, so a job scans the trips once instead of once per
+# mart, and the rounded means are identical to averaging the trips directly.
+
+_MEASURES = {"fare": "fare_amount", "dist": "trip_distance", "pass": "passenger_count", "tip": "tip_amount"}
+
+
+def day_zone_sums(trips: DataFrame) -> DataFrame:
+    """Per pickup day and zone id: trip count and exact sums and counts of each measure."""
+    aggs = [F.count(F.lit(1)).alias("nb_trips")]
+    for short, column in _MEASURES.items():
+        aggs.append(decimal_sum(column).alias(f"{short}_sum"))
+        aggs.append(F.count(column).alias(f"{short}_n"))
+    return trips.groupBy(_pickup_day(trips).alias("day"), F.col("PULocationID").alias("zone_id")).agg(*aggs)
+
+
+def kpi_daily_from_sums(sums: DataFrame) -> DataFrame:
+    """:func:`kpi_daily` from :func:`day_zone_sums`, by day."""
+    return (
+        sums.groupBy("day")
+        .agg(
+            F.sum("nb_trips").alias("nb_trips"),
+            mean_of_sums_half_up("dist_sum", "dist_n").alias("avg_distance_km"),
+            mean_of_sums_half_up("fare_sum", "fare_n").alias("avg_fare_usd"),
+            F.expr("CAST(round(sum(fare_sum), 2) AS DOUBLE)").alias("total_revenue_usd"),
+            mean_of_sums_half_up("pass_sum", "pass_n").alias("avg_passengers"),
+        )
+        .orderBy("day")
+    )
+
+
+def kpi_zone_from_sums(sums: DataFrame, zones: DataFrame) -> DataFrame:
+    """:func:`kpi_zone` from :func:`day_zone_sums`, by trip count descending."""
+    totals = sums.groupBy("zone_id").agg(
+        F.sum("nb_trips").alias("nb_trips"),
+        mean_of_sums_half_up("fare_sum", "fare_n").alias("avg_fare_usd"),
+        mean_of_sums_half_up("dist_sum", "dist_n").alias("avg_distance_km"),
+        F.expr("CAST(round(sum(fare_sum), 2) AS DOUBLE)").alias("total_revenue_usd"),
+    )
+    return (
+        join_zones(totals, zones)
+        .select(
+            "zone_id",
+            "zone_name",
+            "borough",
+            "service_zone",
+            "nb_trips",
+            "avg_fare_usd",
+            "avg_distance_km",
+            "total_revenue_usd",
+        )
+        .orderBy(F.desc("nb_trips"))
+    )
+
+
+def dm_performance_from_sums(sums: DataFrame, zones: DataFrame) -> DataFrame:
+    """:func:`dm_performance` from :func:`day_zone_sums` (one row per day and zone already)."""
+    rounded = sums.select(
+        "day",
+        "zone_id",
+        "nb_trips",
+        round_decimal_half_up("fare_sum").alias("total_revenue_usd"),
+        F.expr(half_up_quotient("fare_sum", "fare_n")).alias("avg_fare_usd"),
+        F.expr(half_up_quotient("dist_sum", "dist_n")).alias("avg_distance_km"),
+        F.expr(half_up_quotient("pass_sum", "pass_n")).alias("avg_passengers"),
+        F.expr(half_up_quotient("tip_sum", "tip_n")).alias("avg_tip_usd"),
+    )
+    return join_zones(rounded, zones).select(
+        "day",
+        "zone_id",
+        "zone_name",
+        "borough",
+        "nb_trips",
+        "total_revenue_usd",
+        "avg_fare_usd",
+        "avg_distance_km",
+        "avg_passengers",
+        "avg_tip_usd",
+    )

@@ -105,15 +105,19 @@ def run_gold(
 ) -> DataFrame:
     """Build the five gold marts from the silver tables and return their written row counts.
 
-    The date window prunes silver partitions. ``api_exports`` and ``dm_weather_impact`` are
-    derived from the written ``dm_performance`` and ``kpi_daily`` tables instead of
-    scanning trips again.
+    The date window prunes silver partitions. Silver trips are scanned once, into exact
+    sums and counts per day and zone written as a staging table; ``kpi_daily``, ``kpi_zone``
+    and ``dm_performance`` are re-aggregations of it. ``dm_weather_impact`` and
+    ``api_exports`` are derived from the written ``kpi_daily`` and ``dm_performance``.
     """
     silver = trips.filter_date_range(read_silver_trips(spark, lake), "pickup_date", date_from, date_to)
     lookup = zones.zones_clean(zone_lookup)
-    write_parquet(marts.kpi_daily(silver), lake.gold("kpi_daily"))
-    write_parquet(marts.kpi_zone(silver, lookup), lake.gold("kpi_zone"))
-    write_partitioned(marts.dm_performance(silver, lookup), lake.gold("dm_performance"), "day")
+    staging = lake.gold("_day_zone_sums")
+    write_parquet(marts.day_zone_sums(silver), staging)
+    sums = spark.read.parquet(staging)
+    write_parquet(marts.kpi_daily_from_sums(sums), lake.gold("kpi_daily"))
+    write_parquet(marts.kpi_zone_from_sums(sums, lookup), lake.gold("kpi_zone"))
+    write_partitioned(marts.dm_performance_from_sums(sums, lookup), lake.gold("dm_performance"), "day")
     daily = spark.read.parquet(lake.gold("kpi_daily"))
     by_day = weather.weather_daily(read_silver_weather(spark, lake))
     write_parquet(marts.dm_weather_impact(daily, by_day), lake.gold("dm_weather_impact"))

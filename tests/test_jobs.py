@@ -7,10 +7,11 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from ridelake.plans import jobs
+from ridelake.plans import batch, jobs
 from ridelake.plans.inputs import Inputs
 from ridelake.plans.storage import Lake
 from ridelake.sources import landing
+from tests.compare import assert_same_rows
 
 
 def counts(df):
@@ -30,6 +31,10 @@ def test_gold_and_star_counts_obey_their_laws(spark, small, lake_root):
     silver = jobs.read_silver_trips(spark, lake)
     assert silver.count() == Inputs(spark, small).clean_trips().count()
     assert silver.columns == list(jobs.SILVER_TRIP_COLUMNS)
+    for table, query in (("kpi_daily", batch.kpi_daily), ("kpi_zone", batch.kpi_zone), ("dm_performance", batch.dm_performance)):
+        expected = query(spark, small)
+        written = spark.read.parquet(lake.gold(table)).select(*expected.columns)
+        assert_same_rows([tuple(r) for r in written.collect()], [tuple(r) for r in expected.collect()])
 
 
 def test_silver_is_not_replaced_by_an_empty_table(spark, small, lake_root):
