@@ -12,6 +12,7 @@ import datetime as dt
 from collections.abc import Sequence
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -263,7 +264,7 @@ def _log_exists(spark: SparkSession, lake: Lake) -> bool:
     try:
         _read_log(spark, lake).limit(1).collect()
         return True
-    except Exception:
+    except AnalysisException:
         return False
 
 
@@ -306,13 +307,13 @@ def monthly_refresh_job(
     """
     lake = lake_for(spark, lake_root, "refresh")
     src = Inputs(spark, folder)
-    bootstrap_lake(spark, src, lake)
-    log = _read_log(spark, lake)
+    log = _read_log(spark, lake) if _log_exists(spark, lake) else src.landing_log()
     target = [month] if month else None
     decision = landing.select_new_months(src.trips(), log, target, as_of).first()
     status, name = decision["status"], decision["month"]
     if status == landing.NOT_AVAILABLE:
         return spark.createDataFrame([(name, status, None, False)], REFRESH_SCHEMA)
+    bootstrap_lake(spark, src, lake)
     landed = None
     if status == landing.INGESTED:
         per_month = landing.land_trips(src.trips(), lake.bronze_trips, [name]).collect()
