@@ -39,6 +39,16 @@ class EmptyLayerError(ValueError):
     """Raised before writing a layer that would be empty."""
 
 
+def require_non_empty(tables: dict[str, DataFrame]) -> None:
+    """Raise :class:`EmptyLayerError` naming every table that has no row.
+
+    Each check stops at the first row found, so it costs little even on large tables.
+    """
+    empty = [name for name, df in tables.items() if df.isEmpty()]
+    if empty:
+        raise EmptyLayerError(f"empty tables: {', '.join(empty)}")
+
+
 def counts_frame(spark: SparkSession, tables: Sequence[tuple[str, DataFrame]]) -> DataFrame:
     """``table_name, row_count`` for each named DataFrame, as one lazy union of counts."""
     parts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count") for name, df in tables]
@@ -59,8 +69,7 @@ def run_silver_trips(raw_trips: DataFrame, lake: Lake) -> None:
     row before repeats are removed (removing repeats never empties a table), so it stops
     at the first valid row instead of running the whole cleaning twice.
     """
-    if trips.valid_trip_rows(raw_trips).isEmpty():
-        raise EmptyLayerError("no trip passes cleaning; silver trips left unchanged")
+    require_non_empty({"taxi_clean": trips.valid_trip_rows(raw_trips)})
     write_partitioned(trips.clean_trips(raw_trips), lake.silver_trips, "pickup_date")
 
 
@@ -72,8 +81,7 @@ def read_silver_trips(spark: SparkSession, lake: Lake) -> DataFrame:
 def run_silver_weather(docs: DataFrame, lake: Lake) -> None:
     """Flatten weather documents and replace the silver weather table (unless it would be empty)."""
     hours = weather.weather_hours(docs)
-    if hours.isEmpty():
-        raise EmptyLayerError("no valid weather hour; silver weather left unchanged")
+    require_non_empty({"weather_clean": hours})
     write_parquet(hours, lake.silver_weather)
 
 

@@ -93,3 +93,13 @@ def read_messages(spark: SparkSession, path: str) -> DataFrame:
 def read_landing_log(spark: SparkSession, path: str) -> DataFrame:
     """The log of landed source months."""
     return read_parquet_table(spark, path)
+
+
+def register_views(tables: dict[str, DataFrame]) -> None:
+    """Expose DataFrames to SQL as temporary views under the given names.
+
+    For example ``register_views({"taxi": silver, "zones": zones})`` lets
+    ``spark.sql("SELECT ... FROM taxi JOIN zones ...")`` run against them.
+    """
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)

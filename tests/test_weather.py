@@ -80,3 +80,11 @@ def test_summary_omits_absent_measures(spark):
     out = weather.weather_summary(df)
     assert out.columns == ["total_precipitation_mm", "records_count"]
     assert tuple(out.first()) == (3.0, 2)
+
+
+def test_views_expose_tables_to_sql(spark):
+    from ridelake.sources.tables import register_views
+
+    hours = spark.createDataFrame([("2024-01-01", 2.0), ("2024-01-01", 4.0)], "date string, temperature_2m double")
+    register_views({"weather": hours})
+    assert spark.sql("SELECT avg(temperature_2m) FROM weather").first()[0] == 3.0
