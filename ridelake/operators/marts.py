@@ -20,7 +20,6 @@ from ridelake.functions.rounding import (
     round_decimal_half_up,
     sum_half_up,
 )
-from ridelake.operators.sizing import broadcast_if_small
 from ridelake.operators.zones import join_zones
 
 KPI_DAILY_COLUMNS = ("day", "nb_trips", "avg_distance_km", "avg_fare_usd", "total_revenue_usd", "avg_passengers")
@@ -109,11 +108,10 @@ def dm_weather_impact(daily: DataFrame, weather_by_day: DataFrame, unknown_label
     """Daily trip KPIs beside the day's rounded weather, with rain and temperature labels.
 
     Days without weather keep their row with null measures and are labelled from the null
-    values (``Sec`` and ``Doux`` unless ``unknown_label`` is given).
+    values (``Sec`` and ``Doux`` unless ``unknown_label`` is given). Both sides hold one row
+    per day, so the join is small at any scale; the planner picks its strategy.
     """
-    joined = daily.select("day", "nb_trips", "avg_fare_usd", "total_revenue_usd").join(
-        broadcast_if_small(weather_by_day), "day", "left"
-    )
+    joined = daily.select("day", "nb_trips", "avg_fare_usd", "total_revenue_usd").join(weather_by_day, "day", "left")
     return joined.select(
         "day",
         "nb_trips",

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from ridelake.functions.labels import MONTH_LABELS, month_label
 from ridelake.functions.rounding import mean_half_up, sum_half_up
-from ridelake.operators.sizing import broadcast_if_small
 from ridelake.operators.trips import filter_date_range
 from ridelake.operators.zones import join_zones
 
@@ -92,7 +91,7 @@ def weather_demand_pairs(daily: DataFrame, hours: DataFrame) -> DataFrame:
         F.avg("temperature_2m").alias("avg_temp"),
         F.sum("precipitation").alias("total_precip"),
     )
-    pairs = daily.select("day", "nb_trips").join(broadcast_if_small(weather), "day", "inner")
+    pairs = daily.select("day", "nb_trips").join(weather, "day", "inner")
     return pairs.select(
         "day",
         "nb_trips",
@@ -143,7 +142,7 @@ def zone_weather_performance(trips: DataFrame, zones: DataFrame, impact: DataFra
         F.count("fare_amount").alias("fare_n"),
     )
     condition = impact.select("day", "weather_condition")
-    labelled = per_day.join(broadcast_if_small(condition), "day", "left").withColumn(
+    labelled = per_day.join(condition, "day", "left").withColumn(
         "weather_condition", F.coalesce(F.col("weather_condition"), F.lit("Sec"))
     )
     totals = labelled.groupBy("zone_id", "weather_condition").agg(

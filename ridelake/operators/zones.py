@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridelake.operators.sizing import broadcast_if_small
-
 
 def zones_clean(zones: DataFrame) -> DataFrame:
     """Zone lookup in mart vocabulary, one row per id listed exactly once.
@@ -41,9 +39,12 @@ def join_zones(facts: DataFrame, zones: DataFrame, key: str = "zone_id") -> Data
     """Left-join zone names to ``facts`` on ``facts[key] = zones.zone_id``.
 
     ``zones`` must have unique ids (use :func:`zones_clean`). Unknown ids keep their row
-    with null names. The lookup is broadcast only after its size is checked.
+    with null names. No join strategy is forced: the planner broadcasts the lookup when its
+    estimated size is under ``spark.sql.autoBroadcastJoinThreshold``, and adaptive execution
+    re-plans from the measured size of the lookup once it is built; a lookup too large for
+    either is joined by a shuffle.
     """
     lookup = zones.withColumn("zone_id", F.col("zone_id").cast("bigint"))
     if key != "zone_id":
         lookup = lookup.withColumnRenamed("zone_id", key)
-    return facts.join(broadcast_if_small(lookup), key, "left")
+    return facts.join(lookup, key, "left")
