@@ -209,7 +209,8 @@ def serving_events(messages: DataFrame, ingested_at: Column | None = None) -> Da
     return serving_rows(served_events(messages), ingested_at)
 
 
-def _amount(events: DataFrame, column: str = "total_amount") -> Column:
+def _amount(column: str = "total_amount") -> Column:
+    """The amount read from ``column``: device text or a number, unreadable values null."""
     return read_decimal(F.col(column))
 
 
@@ -229,7 +230,7 @@ def events_count(events: DataFrame) -> DataFrame:
 
 def realtime_kpis(events: DataFrame, amount_col: str = "total_amount") -> DataFrame:
     """Mean and total passenger amount and mean distance over served events (unrounded)."""
-    amount = _amount(events, amount_col)
+    amount = _amount(amount_col)
     distance = read_decimal(F.col("trip_distance"))
     return events.agg(
         F.avg(amount).alias("avg_total_amount"),
@@ -240,7 +241,7 @@ def realtime_kpis(events: DataFrame, amount_col: str = "total_amount") -> DataFr
 
 def flag_anomalies(events: DataFrame, threshold: float = ANOMALY_THRESHOLD, amount_col: str = "total_amount") -> DataFrame:
     """Each served event with its amount and whether it exceeds ``threshold`` (missing is false)."""
-    amount = _amount(events, amount_col)
+    amount = _amount(amount_col)
     return events.select(
         F.col("msg_partition").alias("source_partition"),
         F.col("msg_offset").alias("source_offset"),
@@ -263,7 +264,7 @@ def amount_histogram(
     goes to the last bin and every amount to bin 1 when ``lo == hi``. Only bins with
     amounts get a row; no amount gives no row.
     """
-    amounts = events.select(_amount(events, amount_col).alias("amount")).filter(F.col("amount").isNotNull())
+    amounts = events.select(_amount(amount_col).alias("amount")).filter(F.col("amount").isNotNull())
     if lo is None or hi is None:
         stats = amounts.agg(F.min("amount").alias("lo"), F.max("amount").alias("hi")).first()
         if stats is None or stats["lo"] is None:
@@ -337,7 +338,7 @@ def revenue_by_borough(events: DataFrame, amount_col: str = "total_amount") -> D
     return (
         events.filter(F.col("pickup_borough").isNotNull())
         .groupBy(F.col("pickup_borough").alias("borough"))
-        .agg(F.avg(_amount(events, amount_col)).alias("avg_total_amount"))
+        .agg(F.avg(_amount(amount_col)).alias("avg_total_amount"))
         .orderBy(F.asc_nulls_last("avg_total_amount"))
     )
 
@@ -347,7 +348,7 @@ def borough_revenue_counts(events: DataFrame, amount_col: str = "total_amount")
     return (
         events.filter(F.col("pickup_borough").isNotNull())
         .groupBy(F.col("pickup_borough").alias("borough"))
-        .agg(F.count(F.lit(1)).alias("events"), F.avg(_amount(events, amount_col)).alias("avg_total_amount"))
+        .agg(F.count(F.lit(1)).alias("events"), F.avg(_amount(amount_col)).alias("avg_total_amount"))
     )
 
 
@@ -364,7 +365,7 @@ def amount_quantiles(
 
     The sketch's rank error is at most ``1 / accuracy`` of the number of amounts.
     """
-    q = events.agg(F.percentile_approx(_amount(events, amount_col), list(probabilities), accuracy).alias("q"))
+    q = events.agg(F.percentile_approx(_amount(amount_col), list(probabilities), accuracy).alias("q"))
     return q.select(
         F.posexplode(F.col("q")).alias("i", "amount")
     ).select(

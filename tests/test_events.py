@@ -184,3 +184,10 @@ def test_quantiles_within_rank_error(spark, medium):
     for p, value in got.items():
         ranks = [i + 1 for i, v in enumerate(amounts) if v == value]
         assert ranks and min(abs(k - p * n) for k in ranks) <= 0.01 * n
+
+
+def test_amount_column_is_an_argument(spark):
+    served = ev.served_events(messages(spark, [event(fare=60.0), event(fare=20.5)]))
+    flags = sorted((r.amount, r.is_anomaly) for r in ev.flag_anomalies(served, amount_col="fare").collect())
+    assert flags == [(20.5, False), (60.0, True)]
+    assert ev.realtime_kpis(served, amount_col="fare").first().sum_total_amount == 80.5
