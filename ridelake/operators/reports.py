@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridelake.functions.labels import MONTH_LABELS, month_label
+from ridelake.functions.labels import DRY, MONTH_LABELS, month_label, weather_condition
 from ridelake.functions.rounding import mean_half_up, sum_half_up
 from ridelake.operators.trips import filter_date_range
 from ridelake.operators.zones import join_zones
@@ -128,11 +128,13 @@ def weather_condition_demand(impact: DataFrame) -> DataFrame:
     )
 
 
-def zone_weather_performance(trips: DataFrame, zones: DataFrame, impact: DataFrame) -> DataFrame:
+def zone_weather_performance(trips: DataFrame, zones: DataFrame, weather_by_day: DataFrame) -> DataFrame:
     """Per pickup zone and daily rain class: days served, trips, trips per day and mean fare.
 
-    Trips are first reduced to one row per day and zone; each such row takes the day's rain
-    class (``Sec`` when the day has no weather), then rows are summed per zone and class.
+    Trips are first reduced to one row per day and zone; each such row takes the rain class
+    of the day's rounded precipitation (``Sec`` when the day has no weather), the class the
+    weather impact mart gives that day, then rows are summed per zone and class. The trips
+    are scanned once.
     """
     per_day = trips.groupBy(
         F.col("pickup_date").alias("day"), F.col("PULocationID").alias("zone_id")
@@ -141,9 +143,9 @@ def zone_weather_performance(trips: DataFrame, zones: DataFrame, impact: DataFra
         F.sum(F.col("fare_amount").cast("decimal(38,6)")).alias("fare_sum"),
         F.count("fare_amount").alias("fare_n"),
     )
-    condition = impact.select("day", "weather_condition")
+    condition = weather_by_day.select("day", weather_condition(F.col("total_precip_mm")).alias("weather_condition"))
     labelled = per_day.join(condition, "day", "left").withColumn(
-        "weather_condition", F.coalesce(F.col("weather_condition"), F.lit("Sec"))
+        "weather_condition", F.coalesce(F.col("weather_condition"), F.lit(DRY))
     )
     totals = labelled.groupBy("zone_id", "weather_condition").agg(
         F.count(F.lit(1)).alias("days"),

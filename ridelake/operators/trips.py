@@ -186,6 +186,10 @@ def trip_rejects(trips: DataFrame, bounds: TripBounds = SILVER_BOUNDS) -> DataFr
     Reasons, in order: ``null_key``, ``fare``, ``distance``, ``passengers`` and
     ``duplicate``. Of ``n`` equal valid rows one is kept and ``n - 1`` are rejected as
     duplicates, so kept plus rejected rows equal the input.
+
+    One pass: every row gets its reason (null when valid), equal rows are counted per
+    reason with a map-side partial aggregation, and the counted rows are expanded back
+    into copies (``n`` for a failed rule, ``n - 1`` for valid rows) spread over tasks.
     """
     reason = (
         F.when(~_all_not_null(TRIP_KEYS), F.lit("null_key"))
@@ -193,14 +197,10 @@ def trip_rejects(trips: DataFrame, bounds: TripBounds = SILVER_BOUNDS) -> DataFr
         .when(~distance_ok(bounds), F.lit("distance"))
         .when(~passengers_ok(bounds), F.lit("passengers"))
     )
-    cols = trips.columns
-    failed = trips.withColumn("reason", reason).filter(F.col("reason").isNotNull())
-    groups = (
-        trips.filter(is_valid_trip(bounds))
-        .groupBy(*[F.col(f"`{c}`") for c in cols])
-        .agg(F.count(F.lit(1)).alias("_copies"))
-        .filter(F.col("_copies") > 1)
-        .withColumn("_copies", F.col("_copies") - 1)
-    )
-    repeats = emit_copies(groups, "_copies").withColumn("reason", F.lit("duplicate"))
-    return failed.unionByName(repeats.select(*[F.col(f"`{c}`") for c in cols], "reason"))
+    cols = [F.col(f"`{c}`") for c in trips.columns]
+    counted = trips.withColumn("reason", reason).groupBy(*cols, "reason").agg(F.count(F.lit(1)).alias("_n"))
+    rejected = counted.withColumn(
+        "_copies", F.when(F.col("reason").isNull(), F.col("_n") - 1).otherwise(F.col("_n"))
+    ).filter(F.col("_copies") > 0)
+    expanded = emit_copies(rejected.drop("_n"), "_copies")
+    return expanded.select(*cols, F.coalesce(F.col("reason"), F.lit("duplicate")).alias("reason"))

@@ -60,7 +60,7 @@ def weather_condition_demand(spark: SparkSession, folder: str) -> DataFrame:
 def zone_weather_performance(spark: SparkSession, folder: str) -> DataFrame:
     """Per pickup zone and daily rain class: days, trips, trips per day and mean fare."""
     src = Inputs(spark, folder)
-    return reports.zone_weather_performance(src.mart_trips(), src.zones(), src.impact())
+    return reports.zone_weather_performance(src.mart_trips(), src.zones(), src.weather_by_day())
 
 
 def trips_summary(
