@@ -54,7 +54,7 @@ def select_new_months(
     """
     spark = staged_trips.sparkSession
     wanted = requested_months(spark, months, as_of, lag)
-    names = [r for r in (months or [default_month(as_of, lag)])]
+    names = sorted(set(months)) if months else [default_month(as_of, lag)]
     staged = (
         staged_trips.filter(F.col("source_month").isin(names))
         .groupBy(F.col("source_month").alias("month"))
