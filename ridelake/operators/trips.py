@@ -144,13 +144,17 @@ def pickup_window(
     ts = F.col(column)
     cond = F.lit(True)
     if date_from is not None:
-        cond = cond & (ts >= F.lit(dt.datetime.combine(date_from, dt.time())).cast("timestamp_ntz"))
+        cond = cond & (ts >= _wall_midnight(date_from))
     if date_to is not None:
-        end = dt.datetime.combine(date_to + dt.timedelta(days=1), dt.time())
-        cond = cond & (ts < F.lit(end).cast("timestamp_ntz"))
+        cond = cond & (ts < _wall_midnight(date_to + dt.timedelta(days=1)))
     return trips.filter(cond)
 
 
+def _wall_midnight(day: dt.date) -> Column:
+    """Midnight of ``day`` as a wall-clock timestamp, independent of the session time zone."""
+    return F.lit(f"{day.isoformat()} 00:00:00").cast("timestamp_ntz")
+
+
 def filter_date_range(
     df: DataFrame, column: str, date_from: dt.date | str | None = None, date_to: dt.date | str | None = None
 ) -> DataFrame:

@@ -203,3 +203,13 @@ def test_clean_rows_are_distinct(spark, odd):
     clean = Inputs(spark, odd).clean_trips()
     assert clean.count() == clean.distinct().count()
     assert not math.isnan(clean.agg(F.max("fare_amount")).first()[0])
+
+
+def test_pickup_window_ignores_the_session_zone(spark):
+    rows = [trip(VendorID=1, tpep_pickup_datetime=dt.datetime(2024, 1, 1, 0, 30)), trip(VendorID=2, tpep_pickup_datetime=dt.datetime(2025, 3, 31, 22, 0))]
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        kept = {r.VendorID for r in trips.pickup_window(frame(spark, rows)).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert kept == {1, 2}
