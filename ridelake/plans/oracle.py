@@ -59,6 +59,7 @@ def oracle_queries() -> dict[str, str]:
         "latest_events": realtime.LATEST_EVENTS_SQL,
         "ride_event_rejects": realtime.RIDE_EVENT_REJECTS_SQL,
         "archive_ride_events": realtime.ARCHIVE_RIDE_EVENTS_SQL,
+        "decode_ride_events": realtime.DECODE_RIDE_EVENTS_SQL,
         "stream_events_count": streams.STREAM_EVENTS_COUNT_SQL,
         "stream_realtime_kpis": streams.STREAM_REALTIME_KPIS_SQL,
         "stream_anomaly_count": streams.STREAM_ANOMALY_COUNT_SQL,

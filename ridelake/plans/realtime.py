@@ -151,3 +151,33 @@ APPROX_ACTIVE_TAXIS_DAILY_SQL = _SERVED + """
 SELECT CAST(to_timestamp(floor("timestamp" / 86400) * 86400) AT TIME ZONE 'UTC' AS DATE) AS day,
        count(*) AS events, count(DISTINCT taxi_id) AS taxis
 FROM served GROUP BY 1"""
+
+_NUM = "('UBIGINT', 'BIGINT', 'DOUBLE')"
+_INT = "('UBIGINT', 'BIGINT')"
+
+
+def _typed_field(name: str, kinds: str, sql_type: str) -> str:
+    return (
+        f"CASE WHEN json_type(doc, '$.{name}') IN {kinds} "
+        f"THEN TRY_CAST(json_extract(doc, '$.{name}') AS {sql_type}) END"
+    )
+
+
+DECODE_RIDE_EVENTS_SQL = _P.with_ctes(_P.SERVED_EVENTS) + f"""
+SELECT msg_partition, msg_offset, timezone('UTC', broker_ts) AS broker_ts,
+  {_typed_field('taxi_id', _INT, 'BIGINT')} AS taxi_id,
+  {_typed_field('pickup_lat', _NUM, 'DOUBLE')} AS pickup_lat,
+  {_typed_field('pickup_lon', _NUM, 'DOUBLE')} AS pickup_lon,
+  {_typed_field('dropoff_lat', _NUM, 'DOUBLE')} AS dropoff_lat,
+  {_typed_field('dropoff_lon', _NUM, 'DOUBLE')} AS dropoff_lon,
+  {_typed_field('speed', _INT, 'INTEGER')} AS speed,
+  {_typed_field('fare', _NUM, 'DOUBLE')} AS fare,
+  {_typed_field('timestamp', _NUM, 'DOUBLE')} AS "timestamp",
+  make_timestamp(CAST(floor({_typed_field('timestamp', _NUM, 'DOUBLE')} * 1000000) AS BIGINT)) AS event_time,
+  json_extract_string(doc, '$.total_amount') AS total_amount,
+  json_extract_string(doc, '$.trip_distance') AS trip_distance,
+  json_extract_string(doc, '$.passenger_count') AS passenger_count,
+  json_extract_string(doc, '$.pickup_borough') AS pickup_borough,
+  json_extract_string(doc, '$.payment_type') AS payment_type,
+  NOT well_formed AS malformed
+FROM docs"""

@@ -107,6 +107,7 @@ STREAM_REVENUE_BY_BOROUGH_SQL = _SERVED + f"""
 SELECT pickup_borough AS borough, count(*) AS events, avg({_AMOUNT}) AS avg_total_amount FROM served
 WHERE pickup_borough IS NOT NULL GROUP BY pickup_borough"""
 RIDE_EVENTS_HOURLY_SQL = _SERVED + """
-SELECT to_timestamp(floor("timestamp" / 3600) * 3600) AS window_start, count(*) AS events, sum(fare) AS fare_sum,
+SELECT make_timestamp(CAST(floor("timestamp" / 3600) * 3600000000 AS BIGINT)) AS window_start, count(*) AS events,
+       sum(fare) AS fare_sum,
        count(*) FILTER (WHERE broker_ts > to_timestamp("timestamp") + INTERVAL 10 MINUTE) AS late_events
 FROM served GROUP BY 1"""
