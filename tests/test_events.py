@@ -191,3 +191,13 @@ def test_amount_column_is_an_argument(spark):
     flags = sorted((r.amount, r.is_anomaly) for r in ev.flag_anomalies(served, amount_col="fare").collect())
     assert flags == [(20.5, False), (60.0, True)]
     assert ev.realtime_kpis(served, amount_col="fare").first().sum_total_amount == 80.5
+
+
+def test_full_ranking_matches_a_sort_on_real_messages(spark, medium):
+    from ridelake.plans.inputs import Inputs
+
+    served = Inputs(spark, medium).served(["taxi_id", "timestamp", "pickup_lat", "pickup_lon", "dropoff_lat", "dropoff_lon", "speed", "fare"])
+    ranked = [(r.rank, r.source_partition, r.source_offset) for r in ev.latest_events(served, None).collect()]
+    rows = [(r.timestamp, r.msg_partition, r.msg_offset) for r in served.select("timestamp", "msg_partition", "msg_offset").collect()]
+    expect = sorted(rows, key=lambda t: (-t[0], t[1], t[2]))
+    assert sorted(ranked) == [(i + 1, p, o) for i, (_, p, o) in enumerate(expect)]
