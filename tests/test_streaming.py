@@ -47,3 +47,23 @@ def test_hourly_windows_keep_late_events(spark, odd, lake_root):
     batch = ev.events_by_hour(Inputs(spark, odd).served(["event_time", "fare", "broker_ts"]))
     assert_same_rows([tuple(r) for r in hourly.collect()], [tuple(r) for r in batch.collect()])
     assert hourly.agg({"late_events": "sum"}).first()[0] > 0
+
+
+def test_replayed_batch_replaces_only_its_own_output(spark, small, lake_root):
+    from ridelake.streaming.ride_stream import fan_out, read_serving
+
+    lake = Lake(lake_root)
+    sinks = streams.stream_sinks(lake)
+    messages = Inputs(spark, small).messages().dropDuplicates(["topic", "msg_partition", "msg_offset"])
+    first = messages.filter("msg_partition = 0")
+    second = messages.filter("msg_partition = 1")
+    write = fan_out(sinks)
+    write(first, 7)
+    write(second, 8)
+    write(first, 7)
+    served = read_serving(spark, sinks.serving)
+    expected = ev.serving_events(first.unionByName(second)).count()
+    assert served.count() == expected
+    assert served.select("event_id").distinct().count() == expected
+    archive = read_archive(spark, lake.stream("archive"))
+    assert archive.count() == ev.archive_rows(first.unionByName(second)).count()
