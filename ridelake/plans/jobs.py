@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -62,15 +62,24 @@ def written_counts(spark: SparkSession, tables: Sequence[tuple[str, str]]) -> Da
 
 # ---------------------------------------------------------------- silver
 
-def run_silver_trips(raw_trips: DataFrame, lake: Lake) -> None:
-    """Clean raw trips and replace the silver trip table, partitioned by pickup date.
+def observed_rows(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
+    """``df`` with a row counter attached; the count is known once ``df`` has been written."""
+    observation = Observation(name)
+    return df.observe(observation, F.count(F.lit(1)).alias("rows")), observation
+
+
+def run_silver_trips(raw_trips: DataFrame, lake: Lake) -> int:
+    """Clean raw trips, replace the silver trip table (partitioned by pickup date), return its rows.
 
     The table is only replaced when it would not be empty. The check looks for one valid
     row before repeats are removed (removing repeats never empties a table), so it stops
-    at the first valid row instead of running the whole cleaning twice.
+    at the first valid row instead of running the whole cleaning twice. The written row
+    count is observed during the write, without another pass.
     """
     require_non_empty({"taxi_clean": trips.valid_trip_rows(raw_trips)})
-    write_partitioned(trips.clean_trips(raw_trips), lake.silver_trips, "pickup_date")
+    clean, observation = observed_rows(trips.clean_trips(raw_trips), "taxi_clean")
+    write_partitioned(clean, lake.silver_trips, "pickup_date")
+    return int(observation.get["rows"])
 
 
 def read_silver_trips(spark: SparkSession, lake: Lake) -> DataFrame:
@@ -78,11 +87,13 @@ def read_silver_trips(spark: SparkSession, lake: Lake) -> DataFrame:
     return spark.read.schema(SILVER_TRIP_SCHEMA).parquet(lake.silver_trips).select(*SILVER_TRIP_COLUMNS)
 
 
-def run_silver_weather(docs: DataFrame, lake: Lake) -> None:
-    """Flatten weather documents and replace the silver weather table (unless it would be empty)."""
+def run_silver_weather(docs: DataFrame, lake: Lake) -> int:
+    """Flatten weather documents, replace the silver weather table (unless it would be empty), return its rows."""
     hours = weather.weather_hours(docs)
     require_non_empty({"weather_clean": hours})
-    write_parquet(hours, lake.silver_weather)
+    observed, observation = observed_rows(hours, "weather_clean")
+    write_parquet(observed, lake.silver_weather)
+    return int(observation.get["rows"])
 
 
 def read_silver_weather(spark: SparkSession, lake: Lake) -> DataFrame:

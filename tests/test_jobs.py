@@ -40,8 +40,9 @@ def test_gold_and_star_counts_obey_their_laws(spark, small, lake_root):
 def test_silver_is_not_replaced_by_an_empty_table(spark, small, lake_root):
     lake = Lake(lake_root)
     raw = Inputs(spark, small).trips()
-    jobs.run_silver_trips(raw, lake)
+    written = jobs.run_silver_trips(raw, lake)
     before = jobs.read_silver_trips(spark, lake).count()
+    assert written == before == Inputs(spark, small).clean_trips().count()
     with pytest.raises(jobs.EmptyLayerError):
         jobs.run_silver_trips(raw.filter(F.col("fare_amount") > 10_000), lake)
     assert jobs.read_silver_trips(spark, lake).count() == before
