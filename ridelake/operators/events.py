@@ -28,10 +28,10 @@ from ridelake.sources.schemas import (
     REQUIRED_EVENT_FIELDS,
 )
 
-_TEXT_FIELDS = (*REQUIRED_EVENT_FIELDS, *OPTIONAL_EVENT_FIELDS)
 _CORRUPT = "_corrupt_record"
+#: The optional fields as text, plus the parser's record of text that is not a JSON object.
 PAYLOAD_AS_TEXT = T.StructType(
-    [T.StructField(f, T.StringType()) for f in _TEXT_FIELDS] + [T.StructField(_CORRUPT, T.StringType())]
+    [T.StructField(f, T.StringType()) for f in OPTIONAL_EVENT_FIELDS] + [T.StructField(_CORRUPT, T.StringType())]
 )
 PAYLOAD_TYPED = EVENT_FIELDS
 
