@@ -6,12 +6,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.llm.decontamination import items_found
+from ridelake.llm.html_text import extract_text
 from ridelake.llm.language import fit_languages, language_of
 from ridelake.llm.line_dedup import remove_repeated_lines
 from ridelake.llm.mixing import mix_sources
 from ridelake.llm.near_duplicates import near_duplicates
+from ridelake.llm.personal_data import KINDS, find_personal_data, span_list
+from ridelake.llm.quality_classifier import fit_quality, quality_of
+from ridelake.llm.quality_rules import failed_rule, learn_rules, text_statistics
+from ridelake.llm.session import fixed
 from ridelake.llm.url_filter import judge_urls
 
+#: Score from which a document is taken to be good.
+GOOD_FROM = 0.3
 #: Host, path and verdict of the URL rules.
 URL_RULES = (
     ("org", "/", "allow"),
@@ -67,3 +74,37 @@ def document_classes(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that an earlier line already says."""
     return remove_repeated_lines(read(spark, folder, "documents")).select("doc_id", "text", "n_lines_removed")
+
+
+def document_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Word statistics of every document, and whether fixed limits and the learned rules keep it."""
+    statistics = fixed(text_statistics(read(spark, folder, "documents").select("doc_id", "text")))
+    rules = learn_rules(statistics.join(read(spark, folder, "labels").select("doc_id", "quality"), "doc_id"))
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    judged = statistics.withColumns({"base_failed": failed, "failed_rule": failed_rule(rules)})
+    kept = ~F.col("base_failed") & F.col("failed_rule").isNull()
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", kept.alias("kept"), "failed_rule")
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts, positions and a digest of the personal data in every document."""
+    found = find_personal_data(read(spark, folder, "documents").select("doc_id", "text"))
+    base = ("email", "ip", "card", "phone")
+    counts = [F.size(kind).cast("long").alias(f"n_{kind}") for kind in base]
+    return found.select("doc_id", *counts, F.sha2(span_list(*base), 256).alias("base_sha256"), span_list(*[k.name for k in KINDS]).alias("spans"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    pages = read(spark, folder, "pages").select("page_id", "url", extract_text("html").alias("text"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability that each document is of good quality, fitted on four of five folds of the labels."""
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    held_out = fold(F.col("doc_id"), 5) == 0
+    labels = read(spark, folder, "labels").select("doc_id", "quality")
+    model = fit_quality(docs.where(~held_out).join(labels, "doc_id"))
+    scored = docs.select("doc_id", held_out.alias("held_out"), quality_of(model, F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= GOOD_FROM).cast("int"))
