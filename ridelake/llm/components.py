@@ -18,10 +18,15 @@ def components(links: DataFrame) -> DataFrame:
     both = fixed(links.select("a", "b").union(links.select("b", "a")).where("a <> b").distinct())
     roots = fixed(both.groupBy(F.col("a").alias("id")).agg(F.least(F.min("b"), F.col("id")).alias("root")))
     while True:
-        near = both.join(roots.select(F.col("id").alias("b"), "root"), "b").groupBy(F.col("a").alias("id")).agg(F.min("root").alias("near"))
-        lower = roots.join(near, "id").select("id", F.col("root").alias("old"), F.least("root", "near").alias("root"))
-        above = roots.select(F.col("id").alias("root"), F.col("root").alias("top"))
-        moved = fixed(lower.join(above, "root", "left").select("id", "old", F.least("root", F.coalesce("top", "root")).alias("root")))
+        moved = fixed(_pass(both, _pass(both, roots).select("id", "root")))
         if moved.where("root <> old").isEmpty():
             return moved.select("id", "root")
         roots = moved.select("id", "root")
+
+
+def _pass(both: DataFrame, roots: DataFrame) -> DataFrame:
+    """``roots`` after one pass, with the root before it as ``old``."""
+    near = both.join(roots.select(F.col("id").alias("b"), "root"), "b").groupBy(F.col("a").alias("id")).agg(F.min("root").alias("near"))
+    lower = roots.join(near, "id").select("id", F.col("root").alias("old"), F.least("root", "near").alias("root"))
+    above = roots.select(F.col("id").alias("root"), F.col("root").alias("top"))
+    return lower.join(above, "root", "left").select("id", "old", F.least("root", F.coalesce("top", "root")).alias("root"))

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from ridelake.llm.components import components
 from ridelake.llm.session import fixed, join_checked
-from ridelake.llm.set_links import COUNTERS, count_rows, counter_of, hub_links, pair_links, prefix_size, shared_buckets, total_counts
+from ridelake.llm.set_links import COUNTERS, count_rows, counter_of, prefix_size, shared_buckets, similar_links, total_counts
 from ridelake.llm.words import group_keys, hash_words, runs, slices, text_bytes
 
 WORDS = 5
@@ -126,8 +126,7 @@ def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "tex
     tokens = plain.select("text").mapInArrow(lambda batches: _rare_tokens(batches, counts, similarity), "bucket long, id long, size int, pos int")
     buckets = fixed(shared_buckets(tokens))
     sets = _sets_of(buckets.select(F.col("id").alias("key")).distinct(), firsts, plain)
-    links, rest = hub_links(buckets, sets, similarity)
-    roots = components(links.union(pair_links(rest, sets, similarity))).withColumnRenamed("id", "key")
+    roots = components(similar_links(buckets, sets, similarity)).withColumnRenamed("id", "key")
 
     classes = firsts.join(roots, "key", "left").select("key", "first", "n", F.coalesce("root", "key").alias("root"))
     stays = classes.groupBy("root").agg(F.min("first").alias("stays"), F.sum("n").alias("n")).where("n > 1")

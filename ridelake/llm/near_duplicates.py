@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from ridelake.llm.components import components
 from ridelake.llm.session import fixed, join_checked
-from ridelake.llm.set_links import hub_links, rare_links, shared_buckets
+from ridelake.llm.set_links import shared_buckets, similar_links
 from ridelake.llm.words import group_keys, hash_words, mix, runs, slices
 
 WORDS = 5
@@ -111,10 +111,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     bands = groups.select("id", "s.size", F.lit(0).alias("pos"), F.explode("s.bands").alias("bucket"))
     buckets = fixed(shared_buckets(bands))
     sets = run_sets(docs.select(F.col(key).alias("id"), F.col(text).alias("text")), buckets)
-    links, rest = hub_links(buckets, sets, similarity)
-    apart = sets.join(rest.select("id").distinct(), "id")
-    links = links.union(rare_links(apart, similarity))
-    roots = components(links)
+    roots = components(similar_links(buckets, sets, similarity))
     classes = groups.select("same", "id").join(roots, "id", "left").select("same", F.coalesce("root", "id").alias("class_id"))
     members = sketched.select("id", "same").join(classes, "same", "left").select(F.col("id").alias(key), F.coalesce("class_id", "id").alias("class_id"))
     sizes = members.groupBy("class_id").agg(F.count("*").alias("n_copies"))

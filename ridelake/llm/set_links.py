@@ -20,7 +20,7 @@ from ridelake.llm.words import mix
 
 #: Counters for how often elements occur. Elements that share one only make the order less sharp.
 COUNTERS = 1 << 16
-#: Rounds in which one set of a bucket is compared with the rest, before classes are compared pairwise.
+#: Rounds in which one set of a bucket is compared with the others.
 HUB_ROUNDS = 2
 _PREFIX = T.StructType().add("token", T.ArrayType(T.LongType())).add("size", T.IntegerType())
 
@@ -139,18 +139,17 @@ def hub_links(buckets: DataFrame, sets: DataFrame, similarity: float) -> tuple[D
     return links, state.join(several, "bucket")
 
 
-def pair_links(rest: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """Links between members of a bucket that are in different classes."""
-    rest = rest.where("not used").select("bucket", "id", "size", "pos", "root")
-    hubs = rest.toDF("bucket", "hub", "hub_size", "hub_pos", "hub_root")
-    pairs = rest.join(hubs, "bucket").where("id < hub and root <> hub_root").where(_may_match(similarity))
-    return _verified(pairs.selectExpr("id a", "hub b").distinct(), sets, similarity)
+def similar_links(buckets: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Links that connect all similar sets that share a bucket.
 
-
-def rare_links(sets: DataFrame, similarity: float) -> DataFrame:
-    """All links between the sets ``id``, ``runs``, found through their rarest elements."""
-    counts = element_counts(sets)
-    shown = sets.select("id", rare_first(counts, similarity, F.col("runs")).alias("p"))
-    members = fixed(shared_buckets(shown.select("id", "p.size", F.posexplode("p.token").alias("pos", "bucket"))))
-    links, rest = hub_links(members, sets, similarity)
-    return links.union(pair_links(rest, sets, similarity))
+    Sets that hubs leave in different classes are compared through their own rarest elements. Those are counted
+    anew among these few sets, so that what a large group has in common brings no pairs together.
+    """
+    links, rest = hub_links(buckets, sets, similarity)
+    apart = fixed(sets.join(rest.select("id", "root").distinct(), "id"))
+    counts = element_counts(apart)
+    shown = apart.select("id", "root", rare_first(counts, similarity, F.col("runs")).alias("p"))
+    members = shown.select("id", "root", "p.size", F.posexplode("p.token").alias("pos", "bucket"))
+    hubs = members.select("bucket", F.col("id").alias("hub"), F.col("size").alias("hub_size"), F.col("pos").alias("hub_pos"), F.col("root").alias("hub_root"))
+    pairs = members.join(hubs, "bucket").where("id < hub and root <> hub_root").where(_may_match(similarity))
+    return fixed(links.union(_verified(pairs.selectExpr("id a", "hub b").distinct(), apart, similarity)))
