@@ -8,8 +8,6 @@ for messages it has already processed.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from ridelake.plans import sqlparts
@@ -20,71 +18,75 @@ from ridelake.streaming.ride_stream import StreamSinks, read_serving, start_ride
 from ridelake.streaming.source import read_message_files
 
 
+#: Files of stored messages in one micro-batch, so that a long history is read in many.
+FILES_PER_BATCH = 64
+
+
 def stream_sinks(lake: Lake) -> StreamSinks:
     return StreamSinks(
         archive=lake.stream("archive"),
         serving=lake.stream("serving"),
         rejects=lake.stream("rejects"),
+        keys=lake.stream("keys"),
         checkpoint=lake.checkpoint("ride_stream"),
     )
 
 
-def ride_stream_job(spark: SparkSession, folder: str, lake_root: str | None = None) -> DataFrame:
-    """Run the ride stream over the stored messages and return the serving table it wrote."""
+def _stored_messages(spark: SparkSession, folder: str) -> DataFrame:
+    return read_message_files(spark, folder, f"{MESSAGES}.parquet", FILES_PER_BATCH)
+
+
+def ride_stream_job(spark: SparkSession, folder: str, lake_root: str | None = None, messages: DataFrame | None = None) -> DataFrame:
+    """Run the ride stream over what is there of ``messages`` and return the serving table it wrote.
+
+    ``messages`` is a stream, for example of a live topic; the stored messages by default.
+    """
     lake = lake_for(spark, lake_root, "ride_stream")
     sinks = stream_sinks(lake)
-    messages = read_message_files(spark, folder, f"{MESSAGES}.parquet")
-    start_ride_stream(messages, sinks, available_now=True).awaitTermination()
+    start_ride_stream(_stored_messages(spark, folder) if messages is None else messages, sinks, available_now=True).awaitTermination()
     return read_serving(spark, sinks.serving)
 
 
-def _run_aggregate(
-    spark: SparkSession,
-    folder: str,
-    lake_root: str | None,
-    name: str,
-    build: Callable[[DataFrame], DataFrame],
-) -> DataFrame:
+def _run_aggregate(spark: SparkSession, folder: str, lake_root: str | None, name: str, running: agg.Running) -> DataFrame:
     lake = lake_for(spark, lake_root, name)
-    events = agg.served_stream(read_message_files(spark, folder, f"{MESSAGES}.parquet"))
     path = lake.stream(name)
-    agg.start_aggregate(build(events), path, lake.checkpoint(name), available_now=True).awaitTermination()
-    return agg.read_snapshot(spark, path)
+    agg.start_aggregate(_stored_messages(spark, folder), running, path, lake.checkpoint(name), available_now=True).awaitTermination()
+    return agg.read_running(spark, running, path)
 
 
 def stream_events_count(spark: SparkSession, folder: str, lake_root: str | None = None) -> DataFrame:
     """Running count of served events."""
-    return _run_aggregate(spark, folder, lake_root, "events_count", agg.events_count)
+    return _run_aggregate(spark, folder, lake_root, "events_count", agg.EVENTS_COUNT)
 
 
 def stream_realtime_kpis(spark: SparkSession, folder: str, lake_root: str | None = None) -> DataFrame:
     """Running mean and total amount and mean distance."""
-    return _run_aggregate(spark, folder, lake_root, "realtime_kpis", agg.realtime_kpis)
+    return _run_aggregate(spark, folder, lake_root, "realtime_kpis", agg.REALTIME_KPIS)
 
 
 def stream_anomaly_count(spark: SparkSession, folder: str, lake_root: str | None = None) -> DataFrame:
     """Running count of events and of events above the alert threshold."""
-    return _run_aggregate(spark, folder, lake_root, "anomaly_count", agg.anomaly_count)
+    return _run_aggregate(spark, folder, lake_root, "anomaly_count", agg.ANOMALY_COUNT)
 
 
 def stream_trips_by_borough(spark: SparkSession, folder: str, lake_root: str | None = None) -> DataFrame:
     """Running events per pickup borough."""
-    return _run_aggregate(spark, folder, lake_root, "trips_by_borough", agg.trips_by_borough)
+    return _run_aggregate(spark, folder, lake_root, "trips_by_borough", agg.TRIPS_BY_BOROUGH)
 
 
 def stream_payment_counts(spark: SparkSession, folder: str, lake_root: str | None = None) -> DataFrame:
     """Running events per payment type."""
-    return _run_aggregate(spark, folder, lake_root, "payment_counts", agg.payment_counts)
+    return _run_aggregate(spark, folder, lake_root, "payment_counts", agg.PAYMENT_COUNTS)
 
 
 def stream_revenue_by_borough(spark: SparkSession, folder: str, lake_root: str | None = None) -> DataFrame:
     """Running events and mean amount per pickup borough."""
-    return _run_aggregate(spark, folder, lake_root, "revenue_by_borough", agg.revenue_by_borough)
+    return _run_aggregate(spark, folder, lake_root, "revenue_by_borough", agg.REVENUE_BY_BOROUGH)
 
 
 def ride_events_hourly(spark: SparkSession, folder: str, lake_root: str | None = None) -> DataFrame:
     """Running events, fares and late events per event-time hour, late events included."""
-    return _run_aggregate(spark, folder, lake_root, "events_hourly", agg.events_by_hour)
+    return _run_aggregate(spark, folder, lake_root, "events_hourly", agg.EVENTS_BY_HOUR)
 
 
 # DuckDB SQL stating the final result of each stream over the whole message table.

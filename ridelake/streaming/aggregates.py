@@ -1,111 +1,109 @@
-"""Streaming aggregates over served ride events, kept current as messages arrive.
+"""Running aggregates over served ride events, kept current as messages arrive.
 
-Each aggregate runs on the deduplicated, servable events in ``complete`` mode: its state
-is one row per group (one row overall, per borough, per payment type or per hour), so it
-stays small however many events arrive, and no watermark is applied to the aggregation,
-so late events still count. Every micro-batch replaces a snapshot table with the full
-result, which makes a replayed batch harmless.
+Every micro-batch stores its own sums and counts under its stream and batch number; the running result adds them
+up. A replayed batch replaces what it stored, late events count like any other, and readers always find a whole table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ridelake.functions.numbers import read_decimal
 from ridelake.operators import events as ev
-from ridelake.streaming.source import DEDUPE_HORIZON, distinct_messages
+from ridelake.sources.sinks import write_partitions
+from ridelake.streaming.first_deliveries import BATCH_KEY, accept, first_deliveries, stream_id, tagged
+from ridelake.streaming.source import start
 
+@dataclass(frozen=True)
+class Running:
+    """An aggregate whose parts add up: ``part`` of one batch, keyed by ``by``, and ``result`` columns over the sums.
 
-def served_stream(messages: DataFrame, horizon: str = DEDUPE_HORIZON) -> DataFrame:
-    """Servable events of a message stream, redelivered copies removed."""
-    return ev.decode_events(distinct_messages(messages, horizon)).filter(F.col("servable"))
+    ``schema`` describes the columns of a part.
+    """
 
+    part: Callable[[DataFrame], DataFrame]
+    schema: str
+    result: Callable[[], Sequence[Column]]
+    by: tuple[str, ...] = ()
 
-def events_count(events: DataFrame) -> DataFrame:
-    """Running number of served events."""
-    return events.agg(F.count(F.lit(1)).alias("events"))
 
-
-def realtime_kpis(events: DataFrame) -> DataFrame:
-    """Running mean and total amount and mean distance."""
-    amount = read_decimal(F.col("total_amount"))
-    return events.agg(
-        F.avg(amount).alias("avg_total_amount"),
-        F.coalesce(F.sum(amount), F.lit(0.0)).alias("sum_total_amount"),
-        F.avg(read_decimal(F.col("trip_distance"))).alias("avg_trip_distance"),
-    )
+def _count(name: str) -> Column:
+    """Sum of a count over all parts, 0 without any."""
+    return F.coalesce(F.sum(name), F.lit(0)).alias(name)
 
 
-def anomaly_count(events: DataFrame, threshold: float = ev.ANOMALY_THRESHOLD) -> DataFrame:
-    """Running number of events and of events whose amount exceeds ``threshold``."""
-    amount = read_decimal(F.col("total_amount"))
-    return events.agg(
+def _sums(events: DataFrame, by: Sequence[Column] = ()) -> DataFrame:
+    """Events, and sum and count of their amounts and distances."""
+    amount, distance = read_decimal(F.col("total_amount")), read_decimal(F.col("trip_distance"))
+    return events.groupBy(*by).agg(
         F.count(F.lit(1)).alias("events"),
-        F.count_if(F.coalesce(amount > F.lit(threshold), F.lit(False))).alias("anomalies"),
-    )
-
-
-def trips_by_borough(events: DataFrame) -> DataFrame:
-    """Running events per pickup borough text; null boroughs left out."""
-    return (
-        events.filter(F.col("pickup_borough").isNotNull())
-        .groupBy(F.col("pickup_borough").alias("borough"))
-        .agg(F.count(F.lit(1)).alias("events"))
+        F.sum(amount).alias("amount"),
+        F.count(amount).alias("amounts"),
+        F.sum(distance).alias("distance"),
+        F.count(distance).alias("distances"),
+        F.count_if(F.coalesce(amount > F.lit(ev.ANOMALY_THRESHOLD), F.lit(False))).alias("anomalies"),
     )
 
 
-def payment_counts(events: DataFrame) -> DataFrame:
-    """Running events per non-null payment type text."""
-    return (
-        events.filter(F.col("payment_type").isNotNull())
-        .groupBy("payment_type")
-        .agg(F.count(F.lit(1)).alias("events"))
-    )
-
-
-def revenue_by_borough(events: DataFrame) -> DataFrame:
-    """Running events and mean amount per pickup borough text."""
-    return ev.borough_revenue_counts(events)
-
+def _mean(total: str, count: str) -> Column:
+    return F.try_divide(F.sum(total), F.sum(count))
+
+
+_SUMS = "events bigint, amount double, amounts bigint, distance double, distances bigint, anomalies bigint"
+
+EVENTS_COUNT = Running(_sums, _SUMS, lambda: [_count("events")])
+REALTIME_KPIS = Running(
+    _sums,
+    _SUMS,
+    lambda: [
+        _mean("amount", "amounts").alias("avg_total_amount"),
+        F.coalesce(F.sum("amount"), F.lit(0.0)).alias("sum_total_amount"),
+        _mean("distance", "distances").alias("avg_trip_distance"),
+    ],
+)
+ANOMALY_COUNT = Running(_sums, _SUMS, lambda: [_count("events"), _count("anomalies")])
+TRIPS_BY_BOROUGH = Running(
+    lambda events: _sums(events.where("pickup_borough is not null"), [F.col("pickup_borough").alias("borough")]),
+    "borough string, " + _SUMS, lambda: [_count("events")], ("borough",),
+)
+PAYMENT_COUNTS = Running(
+    lambda events: _sums(events.where("payment_type is not null"), [F.col("payment_type")]),
+    "payment_type string, " + _SUMS, lambda: [_count("events")], ("payment_type",),
+)
+REVENUE_BY_BOROUGH = Running(
+    TRIPS_BY_BOROUGH.part, TRIPS_BY_BOROUGH.schema, lambda: [_count("events"), _mean("amount", "amounts").alias("avg_total_amount")], ("borough",)
+)
+EVENTS_BY_HOUR = Running(
+    ev.events_by_hour,
+    "window_start timestamp, events bigint, fare_sum double, late_events bigint",
+    lambda: [_count("events"), F.sum("fare_sum").alias("fare_sum"), _count("late_events")],
+    ("window_start",),
+)
 
-def events_by_hour(events: DataFrame, late_after_minutes: int = ev.LATE_AFTER_MINUTES) -> DataFrame:
-    """Running events, fare sum and late events per event-time hour."""
-    return ev.events_by_hour(events, late_after_minutes)
 
-
-def snapshot_sink(path: str) -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` function replacing the table at ``path`` with each complete result."""
+def start_aggregate(
+    messages: DataFrame, running: Running, path: str, checkpoint: str, available_now: bool = False, processing_time: str | None = "30 seconds"
+) -> StreamingQuery:
+    """Keep the parts of a running aggregate in a table at ``path``, beside the keys of accepted messages."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
-
-    return write
+        fresh = first_deliveries(batch, batch_id, f"{path}/keys").persist()
+        try:
+            part = running.part(ev.decode_events(fresh).filter(F.col("servable")))
+            write_partitions(tagged(part, stream_id(batch), batch_id), f"{path}/parts", list(BATCH_KEY))
+            accept(fresh, batch_id, f"{path}/keys")
+        finally:
+            fresh.unpersist()
 
-
-def start_aggregate(
-    aggregate: DataFrame,
-    path: str,
-    checkpoint: str,
-    available_now: bool = False,
-    processing_time: str | None = "30 seconds",
-) -> StreamingQuery:
-    """Run a streaming aggregate in complete mode into a snapshot table at ``path``."""
-    writer = (
-        aggregate.writeStream.outputMode("complete")
-        .foreachBatch(snapshot_sink(path))
-        .option("checkpointLocation", checkpoint)
-    )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    elif processing_time:
-        writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    return start(messages, write, checkpoint, available_now, processing_time)
 
 
-def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    """The latest snapshot written by :func:`start_aggregate`."""
-    return spark.read.parquet(path)
+def read_running(spark: SparkSession, running: Running, path: str) -> DataFrame:
+    """The running result: the sum of all parts stored so far."""
+    parts = spark.read.schema(running.schema).parquet(f"{path}/parts")
+    return parts.groupBy(*running.by).agg(*running.result())

@@ -8,10 +8,10 @@ One checkpointed streaming query fans every micro-batch out to three sinks:
   generalised to two decimals;
 * the **rejects table** - malformed or incomplete messages with the reason, for replay.
 
-``foreachBatch`` is at-least-once: after a failure the same batch id is replayed with the
-same messages. Each sink therefore overwrites only the partition of its own batch id
-(dynamic partition overwrite), so a replay replaces the earlier attempt instead of adding
-rows, and any sink error fails the batch so that it is replayed.
+``foreachBatch`` is at-least-once: after a failure the same batch is replayed with the same messages. Each sink
+therefore overwrites only the partition of its own stream and batch, so a replay replaces the earlier attempt, and a
+new checkpoint, which starts a new stream, leaves earlier output alone. A fourth table holds the keys of accepted
+messages, so that copies are served once, whenever they arrive, and no message is too late.
 """
 
 from __future__ import annotations
@@ -24,19 +24,20 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ridelake.functions.time import utc_date
 from ridelake.operators import events as ev
+from ridelake.sources.schemas import MESSAGE_SCHEMA
 from ridelake.sources.sinks import write_partitions
-from ridelake.streaming.source import DEDUPE_HORIZON, distinct_messages
-
-BATCH = "batch_id"
+from ridelake.streaming.first_deliveries import BATCH_KEY, accept, first_deliveries, stream_id, tagged
+from ridelake.streaming.source import start
 
 
 @dataclass(frozen=True)
 class StreamSinks:
-    """Locations of the three sinks and the query checkpoint."""
+    """Locations of the three sinks, the accepted keys and the query checkpoint."""
 
     archive: str
     serving: str
     rejects: str
+    keys: str
     checkpoint: str
 
 
@@ -65,15 +66,14 @@ def fan_out(sinks: StreamSinks):
     """The ``foreachBatch`` function writing one micro-batch to the three sinks."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        decoded = ev.decode_events(batch, keep_value=True).persist()
+        fresh = first_deliveries(batch, batch_id, sinks.keys)
+        decoded = ev.decode_events(fresh, keep_value=True).persist()
+        tag = lambda df: tagged(df, stream_id(batch), batch_id)
         try:
-            tag = F.lit(int(batch_id)).cast("long")
-            write_partitions(
-                _archive_batch(decoded).withColumn(BATCH, tag), sinks.archive, ["year", "month", "day", BATCH], fmt="json"
-            )
-            served = ev.serving_rows(decoded.filter(F.col("servable")))
-            write_partitions(served.withColumn(BATCH, tag), sinks.serving, BATCH)
-            write_partitions(_rejects_batch(decoded).withColumn(BATCH, tag), sinks.rejects, BATCH)
+            write_partitions(tag(_archive_batch(decoded)), sinks.archive, ["year", "month", "day", *BATCH_KEY], fmt="json")
+            write_partitions(tag(ev.serving_rows(decoded.filter(F.col("servable")))), sinks.serving, list(BATCH_KEY))
+            write_partitions(tag(_rejects_batch(decoded)), sinks.rejects, list(BATCH_KEY))
+            accept(decoded, batch_id, sinks.keys)
         finally:
             decoded.unpersist()
 
@@ -83,7 +83,6 @@ def fan_out(sinks: StreamSinks):
 def start_ride_stream(
     messages: DataFrame,
     sinks: StreamSinks,
-    horizon: str = DEDUPE_HORIZON,
     available_now: bool = False,
     processing_time: str | None = "30 seconds",
 ) -> StreamingQuery:
@@ -92,30 +91,22 @@ def start_ride_stream(
     With ``available_now`` the query processes what is there and stops; otherwise it runs
     continuously with the given trigger interval.
     """
-    writer = (
-        distinct_messages(messages, horizon)
-        .writeStream.foreachBatch(fan_out(sinks))
-        .option("checkpointLocation", sinks.checkpoint)
-    )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    elif processing_time:
-        writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    return start(messages, fan_out(sinks), sinks.checkpoint, available_now, processing_time)
 
 
 def read_serving(spark: SparkSession, path: str) -> DataFrame:
     """The serving table written by the stream, in its published column order."""
-    return spark.read.parquet(path).select(*ev.SERVING_COLUMNS)
+    served = ev.serving_rows(ev.decode_events(spark.createDataFrame([], MESSAGE_SCHEMA)))
+    return spark.read.schema(served.schema).parquet(path).select(*ev.SERVING_COLUMNS)
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """The archive written by the stream."""
     return spark.read.schema(
-        "msg_partition int, msg_offset bigint, payload string, year string, month string, day string, batch_id bigint"
+        "msg_partition int, msg_offset bigint, payload string, year string, month string, day string, stream_id string, batch_id bigint"
     ).json(path)
 
 
 def read_rejects(spark: SparkSession, path: str) -> DataFrame:
     """The rejects table written by the stream."""
-    return spark.read.parquet(path).select("msg_partition", "msg_offset", "value", "reason")
+    return spark.read.schema("msg_partition int, msg_offset bigint, value string, reason string").parquet(path)

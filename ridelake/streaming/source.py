@@ -1,19 +1,14 @@
-"""Streaming sources of ride-event messages and removal of redelivered copies."""
+"""Streaming sources of ride-event messages, and starting a query over them."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from ridelake.sources.schemas import MESSAGE_KEY, MESSAGE_SCHEMA
-
-RIDE_TOPIC = "taxi-stream-events"
-
-#: How far broker time may run behind the newest message before a key's dedupe state is
-#: dropped. Brokers stamp messages in offset order per partition, so copies of a message
-#: (which carry the same broker time) arrive well within this bound.
-DEDUPE_HORIZON = "1 hour"
-
+from ridelake.sources.schemas import MESSAGE_SCHEMA
 
 def read_message_files(
     spark: SparkSession, folder: str, file_glob: str = "*.parquet", max_files_per_trigger: int | None = None
@@ -31,7 +26,7 @@ def read_message_files(
 def read_kafka(
     spark: SparkSession,
     bootstrap_servers: str,
-    topic: str = RIDE_TOPIC,
+    topic: str,
     starting_offsets: str = "latest",
     options: dict[str, str] | None = None,
 ) -> DataFrame:
@@ -58,11 +53,13 @@ def read_kafka(
     )
 
 
-def distinct_messages(messages: DataFrame, horizon: str = DEDUPE_HORIZON) -> DataFrame:
-    """Drop redelivered copies of a message (same topic, partition and offset) from a stream.
-
-    Copies are identical, broker time included, so broker time is part of the key and
-    the state of a key is released once the watermark passes it. This keeps the dedupe
-    state bounded by the horizon instead of growing with every message ever seen.
-    """
-    return messages.withWatermark("broker_ts", horizon).dropDuplicates([*MESSAGE_KEY, "broker_ts"])
+def start(
+    messages: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool, processing_time: str | None
+) -> StreamingQuery:
+    """Run ``write`` on every micro-batch: on what is there, then stop, or continuously at the given interval."""
+    writer = messages.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    elif processing_time:
+        writer = writer.trigger(processingTime=processing_time)
+    return writer.start()

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 from ridelake.operators import events as ev
 from ridelake.plans import streams
 from ridelake.plans.inputs import Inputs
@@ -67,3 +69,21 @@ def test_replayed_batch_replaces_only_its_own_output(spark, small, lake_root):
     assert served.select("event_id").distinct().count() == expected
     archive = read_archive(spark, lake.stream("archive"))
     assert archive.count() == ev.archive_rows(first.unionByName(second)).count()
+
+
+def test_late_partitions_copies_and_new_checkpoints_lose_nothing(spark, small, lake_root):
+    """A partition that lags by days is served whole, later copies add nothing, and a new checkpoint keeps earlier output."""
+    from ridelake.streaming.ride_stream import StreamSinks, read_serving, start_ride_stream
+    from ridelake.streaming.source import read_message_files
+
+    messages = Inputs(spark, small).messages().dropDuplicates(["topic", "msg_partition", "msg_offset"])
+    lagging = messages.filter("msg_partition = 0").withColumn("broker_ts", F.expr("broker_ts - interval 3 days"))
+    newest = messages.filter("msg_partition = 1")
+    served, folder = [], f"{lake_root}/topic"
+    for run, (part, checkpoint) in enumerate([(newest, "a"), (lagging, "a"), (newest, "a"), (lagging.unionByName(newest), "b")]):
+        part.write.mode("append").parquet(folder)
+        sinks = StreamSinks(*(f"{lake_root}/{x}" for x in ("archive", "serving", "rejects", "keys")), f"{lake_root}/check-{checkpoint}")
+        start_ride_stream(read_message_files(spark, folder, max_files_per_trigger=1), sinks, available_now=True).awaitTermination()
+        served.append(read_serving(spark, sinks.serving).count())
+    first, both = ev.serving_events(newest).count(), ev.serving_events(newest.unionByName(lagging)).count()
+    assert served == [first, both, both, both]
