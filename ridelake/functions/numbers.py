@@ -30,8 +30,3 @@ def finite(value: Column) -> Column:
         & (value != F.lit(float("inf")))
         & (value != F.lit(float("-inf")))
     )
-
-
-def nan_to_null(value: Column) -> Column:
-    """Map NaN to null, so that aggregates skip it and comparisons do not treat it as large."""
-    return F.when(~F.isnan(value), value)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 #: Decimal places kept when a double input is read as a decimal. Inputs with more
 #: places are rounded half up at this scale before aggregation.
-INPUT_SCALE = 6
+INPUT_SCALE = 12
 
 
 def _decimal_sql(expr: str, scale: int) -> str:
@@ -37,6 +37,8 @@ def half_up_quotient(total: str, n: str, digits: int = 2) -> str:
     ``total`` and ``n`` are SQL expressions (aggregates or columns). Null when ``n`` is 0.
     """
     unit = 10**digits
+    # With fewer digits before the point, Spark keeps all places when it multiplies.
+    total = f"CAST({total} AS DECIMAL(30, {INPUT_SCALE}))"
     return (
         f"CASE WHEN {n} > 0 THEN sign({total}) * "
         f"((abs({total}) * {2 * unit} + {n}) div (2 * {n})) / {unit}D END"
@@ -77,10 +79,9 @@ def max_half_up(expr: str, digits: int = 2, scale: int = INPUT_SCALE) -> Column:
     return F.expr(f"CAST(round(max({_decimal_sql(expr, scale)}), {digits}) AS DOUBLE)")
 
 
-def exact_mean(expr: str, scale: int = INPUT_SCALE) -> Column:
-    """Aggregate: unrounded mean computed from an exact decimal sum, returned as double."""
-    value = _decimal_sql(expr, scale)
-    return F.expr(f"CAST(sum({value}) AS DOUBLE) / count({value})")
+def decimal_count(expr: str, scale: int = INPUT_SCALE) -> Column:
+    """Aggregate: number of values that :func:`decimal_sum` adds up; NaN and null are none."""
+    return F.expr(f"count({_decimal_sql(expr, scale)})")
 
 
 def round_half_up(col: Column, digits: int = 2, scale: int = INPUT_SCALE) -> Column:

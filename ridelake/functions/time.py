@@ -14,5 +14,5 @@ def utc_date(instant: Column) -> Column:
 
 
 def epoch_to_utc_date(epoch_seconds: Column) -> Column:
-    """UTC calendar date of epoch seconds (with fraction)."""
-    return F.date_from_unix_date(F.floor(epoch_seconds / 86_400).cast("int"))
+    """UTC calendar date of epoch seconds (with fraction); null when no calendar reaches it."""
+    return F.date_from_unix_date(F.floor(epoch_seconds / 86_400).try_cast("int"))

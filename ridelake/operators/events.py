@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,6 +34,8 @@ PAYLOAD_AS_TEXT = T.StructType(
     [T.StructField(f, T.StringType()) for f in OPTIONAL_EVENT_FIELDS] + [T.StructField(_CORRUPT, T.StringType())]
 )
 PAYLOAD_TYPED = EVENT_FIELDS
+#: Parse by the JSON standard, which has no single quotes and no NaN.
+STRICT = {"columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 #: Messages arriving this long after their event time are late.
 LATE_AFTER_MINUTES = 10
@@ -49,6 +51,19 @@ def _typed_value(name: str, dtype: T.DataType) -> Column:
     return c
 
 
+def is_json_object(text: Column) -> Column:
+    """Whether a text holds one JSON object and nothing but white space around it."""
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.coalesce(alone & text.rlike(r"\A\s*\{"), F.lit(False))
+
+
+def _as_sent(field: str) -> Column:
+    """The text of a field; a number keeps the characters it has in the message, such as ``1.50`` or ``1e2``."""
+    text = F.col(f"_text.{field}")
+    digits = F.regexp_extract("value", rf'"{field}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+    return F.when(digits.try_cast("double") == text.try_cast("double"), digits).otherwise(text)
+
+
 def decode_events(messages: DataFrame, keep_value: bool = False) -> DataFrame:
     """Typed event rows from raw messages, one per message row (copies not removed).
 
@@ -63,20 +78,15 @@ def decode_events(messages: DataFrame, keep_value: bool = False) -> DataFrame:
     without it the optimizer would inline the parser into every field access.
     """
     parses = F.struct(
-        F.from_json("value", PAYLOAD_AS_TEXT, {"columnNameOfCorruptRecord": _CORRUPT}).alias("_text"),
+        F.from_json("value", PAYLOAD_AS_TEXT, STRICT).alias("_text"),
         F.from_json("value", PAYLOAD_TYPED).alias("_typed"),
     )
-    parsed = messages.select(
-        *MESSAGE_KEY,
-        "broker_ts",
-        *(["value"] if keep_value else []),
-        F.inline(F.array(parses)),
-    )
-    malformed = F.col("_text").isNull() | F.col(f"_text.{_CORRUPT}").isNotNull()
+    parsed = messages.select(*MESSAGE_KEY, "broker_ts", "value", F.inline(F.array(parses)))
+    malformed = ~is_json_object(F.col("value")) | F.col("_text").isNull() | F.col(f"_text.{_CORRUPT}").isNotNull()
     flagged = parsed.withColumn("malformed", malformed)
     ok = ~F.col("malformed")
     typed = [F.when(ok, _typed_value(f.name, f.dataType)).alias(f.name) for f in EVENT_FIELDS.fields]
-    optional = [F.when(ok, F.col(f"_text.{f}")).alias(f) for f in OPTIONAL_EVENT_FIELDS]
+    optional = [F.when(ok, _as_sent(f)).alias(f) for f in OPTIONAL_EVENT_FIELDS]
     decoded = flagged.select(
         *MESSAGE_KEY,
         "broker_ts",
@@ -279,8 +289,10 @@ def amount_histogram(
     if hi == lo:
         bucket = F.lit(1)
     else:
-        raw = F.floor((a - F.lit(lo)) * F.lit(float(bins)) / F.lit(hi - lo)).cast("int") + 1
-        bucket = F.least(F.greatest(raw, F.lit(1)), F.lit(bins))
+        near = F.floor((a - F.lit(lo)) * F.lit(float(bins)) / F.lit(hi - lo)).cast("int") + 1
+        # The division may round across an edge, so the published edges decide.
+        below, above = a < F.lit(lo) + (near - 1) * F.lit(width), a >= F.lit(lo) + near * F.lit(width)
+        bucket = F.least(F.greatest(near - below.cast("int") + above.cast("int"), F.lit(1)), F.lit(bins))
     in_range = (a >= F.lit(lo)) & (a <= F.lit(hi))
     return (
         amounts.filter(in_range)
@@ -314,17 +326,14 @@ def payment_counts(events: DataFrame) -> DataFrame:
 def payment_mix(events: DataFrame) -> DataFrame:
     """Count and share per non-null payment type, with the number of all served events.
 
-    Events are first reduced to one row per payment type; the totals are window sums over
-    that small table, so no event-level data is gathered in one place.
+    Events are first reduced to one row per payment type. The totals are a single row, which every task gets, so the
+    payment types, free text from devices, are never gathered in one place.
     """
-    counts = payment_counts(events)
-    everything = Window.partitionBy()
-    with_totals = counts.withColumns(
-        {
-            "all_events": F.sum("events").over(everything),
-            "known_events": F.sum(F.when(F.col("payment_type").isNotNull(), F.col("events"))).over(everything),
-        }
+    counts = payment_counts(events).withColumn("_all", F.lit(1))
+    totals = counts.groupBy("_all").agg(
+        F.sum("events").alias("all_events"), F.sum(F.when(F.col("payment_type").isNotNull(), F.col("events"))).alias("known_events")
     )
+    with_totals = counts.join(F.broadcast(totals), "_all")
     return with_totals.filter(F.col("payment_type").isNotNull()).select(
         "payment_type",
         "events",

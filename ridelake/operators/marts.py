@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ridelake.functions.labels import temp_category, weather_condition
 from ridelake.functions.rounding import (
+    decimal_count,
     decimal_sum,
     half_up_quotient,
     mean_half_up,
@@ -142,7 +143,7 @@ def day_zone_sums(trips: DataFrame) -> DataFrame:
     aggs = [F.count(F.lit(1)).alias("nb_trips")]
     for short, column in _MEASURES.items():
         aggs.append(decimal_sum(column).alias(f"{short}_sum"))
-        aggs.append(F.count(column).alias(f"{short}_n"))
+        aggs.append(decimal_count(column).alias(f"{short}_n"))
     return trips.groupBy(_pickup_day(trips).alias("day"), F.col("PULocationID").alias("zone_id")).agg(*aggs)
 
 

@@ -69,7 +69,7 @@ def weather_rejects(docs: DataFrame) -> DataFrame:
         .when(measures_null, F.lit("null_value"))
         .alias("reason"),
     ).filter(F.col("reason").isNotNull())
-    no_data = docs.filter(F.col("hourly").isNull() | F.col("hourly.time").isNull()).select(
+    no_data = docs.filter(F.col("hourly").isNull()).select(
         "month",
         F.lit(None).cast("int").alias("position"),
         F.lit(None).cast("string").alias("datetime"),

@@ -25,6 +25,7 @@ from ridelake.plans.storage import Lake, lake_for
 from ridelake.sources import landing
 from ridelake.sources.schemas import LANDING_LOG_SCHEMA, TRIP_SCHEMA, WEATHER_DOC_SCHEMA, WEATHER_HOUR_SCHEMA
 from ridelake.sources.sinks import Warehouse, write_parquet, write_partitioned
+from ridelake.sources.tables import read_stored
 
 SILVER_TRIP_COLUMNS = (*[c for c in TRIP_SCHEMA.names if c != "VendorID"], "pickup_date", "vendor_pseudo")
 SILVER_TRIP_SCHEMA = T.StructType(
@@ -83,8 +84,9 @@ def run_silver_trips(raw_trips: DataFrame, lake: Lake) -> int:
 
 
 def read_silver_trips(spark: SparkSession, lake: Lake) -> DataFrame:
-    """The silver trip table in its published column order."""
-    return spark.read.schema(SILVER_TRIP_SCHEMA).parquet(lake.silver_trips).select(*SILVER_TRIP_COLUMNS)
+    """The silver trip table: published columns in their order, then any others the trips came with."""
+    stored = read_stored(spark, lake.silver_trips, SILVER_TRIP_SCHEMA)
+    return stored.select(*SILVER_TRIP_COLUMNS, *[c for c in stored.columns if c not in SILVER_TRIP_COLUMNS])
 
 
 def run_silver_weather(docs: DataFrame, lake: Lake) -> int:
@@ -207,7 +209,7 @@ def run_trip_quarantine(raw_trips: DataFrame, lake: Lake) -> DataFrame:
     """Write rejected trips to the quarantine table and return the count per reason."""
     path = lake.quarantine("trip_rejects")
     write_partitioned(trips.trip_rejects(raw_trips), path, "reason")
-    return raw_trips.sparkSession.read.parquet(path).groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
+    return raw_trips.sparkSession.read.schema("reason string").parquet(path).groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def trip_quarantine_job(spark: SparkSession, folder: str, lake_root: str | None = None) -> DataFrame:
@@ -290,20 +292,19 @@ def _log_exists(spark: SparkSession, lake: Lake) -> bool:
 def bootstrap_lake(spark: SparkSession, src: Inputs, lake: Lake) -> None:
     """Give a new lake the months its source landing log lists as landed.
 
-    The log is copied into the lake and every month it lists is landed into the bronze
-    stores from the staged tables, so the lake matches its log before a refresh runs.
+    Every month the log lists is landed into the bronze stores from the staged tables. The log is
+    copied last, so a run that fails before leaves no log and the next run lands the months again.
     """
     if _log_exists(spark, lake):
         return
     log = src.landing_log()
-    write_parquet(log.select(*LANDING_LOG_SCHEMA.names), lake.landing_log)
-    log = _read_log(spark, lake)
     taxi = [r["month"] for r in log.filter(F.col("dataset") == "taxi").select("month").distinct().collect()]
     wx = [r["month"] for r in log.filter(F.col("dataset") == "weather").select("month").distinct().collect()]
     if taxi:
         landing.land_trips(src.trips(), lake.bronze_trips, taxi).collect()
     if wx:
         landing.land_weather(src.weather_docs(), lake.bronze_weather, wx).collect()
+    write_parquet(log.select(*LANDING_LOG_SCHEMA.names), lake.landing_log)
 
 
 REFRESH_SCHEMA = "month string, status string, trips_landed bigint, refreshed boolean"
@@ -315,6 +316,8 @@ def monthly_refresh_job(
     lake_root: str | None = None,
     month: str | None = None,
     as_of: dt.date | None = None,
+    date_from: dt.date = MART_DATE_FROM,
+    date_to: dt.date = MART_DATE_TO,
 ) -> DataFrame:
     """Monthly entry point: pick the target month, land it if new and published, rebuild the layers.
 
@@ -322,7 +325,8 @@ def monthly_refresh_job(
     ends the run cleanly before any later stage. Otherwise silver, gold and the star schema
     are rebuilt in that order from the bronze store; a failing stage stops the run and
     leaves earlier layers written. Landed months are recorded in the lake's landing log, so
-    a second run for the same month reports ``already_exists``.
+    a second run for the same month reports ``already_exists``. The marts cover the pickup days
+    from ``date_from`` to ``date_to``.
     """
     lake = lake_for(spark, lake_root, "refresh")
     src = Inputs(spark, folder)
@@ -342,11 +346,11 @@ def monthly_refresh_job(
         if docs:
             entries = entries.unionByName(landing.landing_entries(spark, "weather", [name], lake.bronze_weather))
         entries.select(*LANDING_LOG_SCHEMA.names).write.mode("append").parquet(lake.landing_log)
-    bronze_trips = spark.read.schema(TRIP_SCHEMA).parquet(lake.bronze_trips)
+    bronze_trips = read_stored(spark, lake.bronze_trips, TRIP_SCHEMA)
     bronze_docs = spark.read.schema(WEATHER_DOC_SCHEMA).json(lake.bronze_weather)
     run_silver_trips(bronze_trips, lake)
     run_silver_weather(bronze_docs, lake)
-    run_gold(spark, lake, src.zone_lookup(), src.date_from, src.date_to)
+    run_gold(spark, lake, src.zone_lookup(), date_from, date_to)
     run_star(spark, lake)
     return spark.createDataFrame([(name, status, landed, True)], REFRESH_SCHEMA)
 

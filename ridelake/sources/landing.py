@@ -94,11 +94,7 @@ def land_trips(staged: DataFrame, path: str, months: Sequence[str] | None = None
         rows = rows.filter(F.col("source_month").isin(list(months)))
     write_partitions(rows, path, "source_month")
     stored = staged.sparkSession.read.schema(TRIP_SCHEMA).parquet(path)
-    if months is not None:
-        stored = stored.filter(F.col("source_month").isin(list(months)))
-    else:
-        present = rows.select(F.col("source_month").alias("month")).distinct()
-        stored = stored.join(present.withColumnRenamed("month", "source_month"), "source_month", "left_semi")
+    stored = stored.join(rows.select("source_month").distinct(), "source_month", "left_semi")
     return stored.groupBy(F.col("source_month").cast("string").alias("month")).agg(
         F.count(F.lit(1)).alias("rows")
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,20 +30,39 @@ def read_parquet_table(spark: SparkSession, path: str) -> DataFrame:
 def conform(df: DataFrame, schema: T.StructType, keep_extra: bool = True) -> DataFrame:
     """Cast declared columns to their declared types and order them first.
 
-    Declared columns missing from ``df`` are added as nulls; other columns follow unchanged
+    Names match without regard to case. Declared columns missing from ``df`` are added as nulls; other columns follow unchanged
     when ``keep_extra`` is set. Casts are exact widenings or checked casts, so a bad value
     raises rather than being silently changed.
     """
-    present = set(df.columns)
+    found = {f.name.lower(): f for f in df.schema.fields}
     declared = [
-        (F.col(f"`{f.name}`").cast(f.dataType) if f.name in present else F.lit(None).cast(f.dataType)).alias(f.name)
+        (_declared(F.col(f"`{found[f.name.lower()].name}`"), found[f.name.lower()].dataType, f.dataType) if f.name.lower() in found else F.lit(None).cast(f.dataType)).alias(f.name)
         for f in schema.fields
     ]
-    names = {f.name for f in schema.fields}
-    extra = [F.col(f"`{c}`") for c in df.columns if c not in names] if keep_extra else []
+    names = {f.name.lower() for f in schema.fields}
+    extra = [F.col(f"`{c}`") for c in df.columns if c.lower() not in names] if keep_extra else []
     return df.select(*declared, *extra)
 
 
+def _declared(value: Column, found: T.DataType, wanted: T.DataType) -> Column:
+    """``value`` in its declared type; the fields of a struct are taken by name, not by position."""
+    if not (isinstance(found, T.StructType) and isinstance(wanted, T.StructType)):
+        return value.cast(wanted)
+    own = {f.name.lower(): f for f in found.fields}
+    fields = [
+        (_declared(value[own[f.name.lower()].name], own[f.name.lower()].dataType, f.dataType) if f.name.lower() in own else F.lit(None).cast(f.dataType)).alias(f.name)
+        for f in wanted.fields
+    ]
+    return F.when(value.isNotNull(), F.struct(*fields))
+
+
+def read_stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A Parquet table with declared columns in their declared types, then all others that any of its files has."""
+    stored = spark.read.option("mergeSchema", True).parquet(path).schema.fields
+    names = {f.name.lower() for f in schema.fields}
+    return spark.read.schema(T.StructType([*schema.fields, *[f for f in stored if f.name.lower() not in names]])).parquet(path)
+
+
 def read_trips(spark: SparkSession, path: str) -> DataFrame:
     """Raw trips with declared column types; undeclared columns pass through."""
     return conform(read_parquet_table(spark, path), TRIP_SCHEMA)

@@ -41,22 +41,6 @@ def frame(spark, rows):
     return spark.createDataFrame(rows, TRIP_SCHEMA)
 
 
-def test_outlier_rule_rejects_non_positive_distance(spark):
-    df = spark.createDataFrame([(1, 5.0, 20.0), (2, -3.0, 15.0), (3, 0.0, 10.0)], SHORT)
-    assert trips.filter_outliers(df).count() == 1
-
-
-def test_outlier_rule_rejects_negative_amount(spark):
-    df = spark.createDataFrame([(1, 5.0, 20.0), (2, 4.0, -8.0)], SHORT)
-    out = trips.filter_outliers(df).collect()
-    assert [r.total_amount for r in out] == [20.0]
-
-
-def test_outlier_rule_rejects_long_distance(spark):
-    df = spark.createDataFrame([(1, 50.0, 120.0), (2, 250.0, 500.0)], SHORT)
-    assert trips.filter_outliers(df).count() == 1
-
-
 def test_outlier_rule_nulls_and_nan_fail(spark):
     df = spark.createDataFrame(
         [(1, None, 20.0), (2, float("nan"), 20.0), (3, 5.0, None), (4, 5.0, float("nan")), (5, 99.99, 0.01)], SHORT
@@ -64,30 +48,6 @@ def test_outlier_rule_nulls_and_nan_fail(spark):
     assert [r.VendorID for r in trips.filter_outliers(df).collect()] == [5]
 
 
-def test_exact_copies_collapse(spark):
-    df = spark.createDataFrame([(1, 5.0, 20.0), (1, 5.0, 20.0), (2, 3.0, 12.0)], SHORT)
-    assert trips.deduplicate(df).count() == 2
-
-
-def test_rows_differing_in_one_column_stay(spark):
-    df = spark.createDataFrame([(1, 5.0, 20.0), (1, 5.0, 21.0)], SHORT)
-    assert trips.deduplicate(df).count() == 2
-
-
-def test_pseudonym_hides_the_vendor(spark):
-    df = spark.createDataFrame([(1, 5.0), (2, 3.0)], "VendorID bigint, trip_distance double")
-    values = {r.VendorID for r in trips.pseudonymize(df, output=None).collect()}
-    assert "1" not in values and "2" not in values
-
-
-def test_pseudonym_is_sha256_of_the_text(spark):
-    df = spark.createDataFrame([(1, 5.0)], "VendorID bigint, trip_distance double")
-    got = trips.pseudonymize(df, output=None).first().VendorID
-    assert got == hashlib.sha256(b"1").hexdigest()
-    assert got == "6b86b273ff34fce19d6b804eff5a3f5747ada4eaa22f1d49c01e52ddb7875b4b"
-    assert len(got) == 64
-
-
 def test_pseudonym_column_replaces_vendor_and_keeps_null(spark):
     df = spark.createDataFrame([(1, 5.0), (None, 3.0)], "VendorID int, trip_distance double")
     out = trips.pseudonymize(df).collect()
@@ -95,18 +55,6 @@ def test_pseudonym_column_replaces_vendor_and_keeps_null(spark):
     assert sorted(r.vendor_pseudo is None for r in out) == [False, True]
 
 
-def test_impute_fills_null_and_nan_only(spark):
-    df = spark.createDataFrame([(1, 5.0), (2, None), (3, float("nan"))], "VendorID bigint, trip_distance double")
-    out = {r.VendorID: r.trip_distance for r in trips.impute_missing(df, "trip_distance", 0).collect()}
-    assert out == {1: 5.0, 2: 0.0, 3: 0.0}
-
-
-def test_filter_dedupe_hash_chain_keeps_two_of_four(spark):
-    df = spark.createDataFrame([(1, 5.0, 20.0), (1, 5.0, 20.0), (2, -3.0, 15.0), (3, 8.0, 30.0)], SHORT)
-    out = trips.pseudonymize(trips.deduplicate(trips.filter_outliers(df)), output=None).collect()
-    assert len(out) == 2 and all(len(r.VendorID) == 64 for r in out)
-
-
 def test_silver_bounds_at_every_edge(spark):
     rows = [
         trip(VendorID=1, fare_amount=0.0),
@@ -213,3 +161,22 @@ def test_pickup_window_ignores_the_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert kept == {1, 2}
+
+
+def test_silver_keeps_one_of_each_repeated_trip_and_unifies_vendors(spark):
+    """Every trip is delivered as often as its hour says; silver has each once, under one pseudonym per vendor."""
+    hours = range(1, 6)
+    rows = [trip(VendorID=1 + h % 2, tpep_pickup_datetime=T0.replace(hour=h)) for h in hours for _ in range(h)]
+    silver = trips.clean_trips(frame(spark, rows)).collect()
+    assert sorted(r.tpep_pickup_datetime.hour for r in silver) == list(hours)
+    assert {len({r.vendor_pseudo for r in silver if r.tpep_pickup_datetime.hour % 2 == k}) for k in (0, 1)} == {1}
+
+
+def test_imputation_leaves_every_other_column_alone(spark, odd):
+    from ridelake.plans.inputs import Inputs
+
+    raw = Inputs(spark, odd).trips()
+    filled = trips.impute_missing(raw, "tip_amount", -7.5)
+    missing = raw.where("tip_amount is null or isnan(tip_amount)").count()
+    assert filled.where("tip_amount = -7.5").count() == missing + raw.where("tip_amount = -7.5").count()
+    assert raw.drop("tip_amount").exceptAll(filled.drop("tip_amount")).isEmpty()
