@@ -110,20 +110,29 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame
     return both.where(jaccard("x", "y") >= similarity).select("a", "b")
 
 
+def _with_centrality(buckets: DataFrame) -> DataFrame:
+    """``buckets`` with how many sets of about its size a set meets in its buckets, as ``central``.
+
+    A text that others were made from by small changes shares more buckets with them than they do with each other.
+    """
+    sized = buckets.withColumn("about", F.round(F.log("size") * 10))
+    members = sized.groupBy("bucket", "about").agg(F.count("*").alias("members"))
+    central = sized.join(members, ["bucket", "about"]).groupBy("id").agg(F.sum("members").alias("central"))
+    return buckets.join(central, "id")
+
+
 def hub_links(buckets: DataFrame, sets: DataFrame, similarity: float) -> tuple[DataFrame, DataFrame]:
     """Links found by comparing one set of each bucket, its hub, with the others, and what remains.
 
-    A second hub, from the bucket's largest class so far, meets the members that the first left
-    apart. What remains are buckets whose members are still in several classes (column ``root``).
+    The hub is the most central set of the bucket. A second hub, the most central one outside the first one's
+    class, meets the members that the first left apart. What remains are buckets whose members are still in
+    several classes (column ``root``).
     """
-    links, state = None, buckets.withColumns({"root": F.col("id"), "used": F.lit(False)})
+    links, state = None, _with_centrality(buckets).withColumns({"root": F.col("id"), "used": F.lit(False)})
     for _ in range(HUB_ROUNDS):
-        classes = state.groupBy("bucket", "root").agg(
-            F.count("*").alias("n"), F.min(F.when(~F.col("used"), F.struct("id", "size", "pos"))).alias("free")
-        )
-        hubs = classes.groupBy("bucket").agg(
-            F.max(F.when(F.col("free").isNotNull(), F.struct("n", "free", "root"))).alias("h"), F.count("*").alias("classes")
-        ).where("classes > 1 and h is not null")
+        classes = state.groupBy("bucket", "root").agg(F.max("used").alias("met"), F.max(F.struct("central", "id", "size", "pos")).alias("free"))
+        hubs = classes.groupBy("bucket").agg(F.max(F.when(~F.col("met"), F.struct("free", "root"))).alias("h"), F.count("*").alias("classes"))
+        hubs = hubs.where("classes > 1 and h is not null")
         hubs = fixed(hubs.selectExpr("bucket", "h.free.id hub", "h.free.size hub_size", "h.free.pos hub_pos", "h.root hub_root"))
         met = state.join(hubs, "bucket")
         pairs = met.where(F.col("root") != F.col("hub_root")).where(_may_match(similarity)).selectExpr("hub a", "id b").distinct()
@@ -132,7 +141,7 @@ def hub_links(buckets: DataFrame, sets: DataFrame, similarity: float) -> tuple[D
         roots = components(links).withColumnRenamed("root", "joined")
         state = fixed(
             met.join(roots, "id", "left").select(
-                "bucket", "id", "size", "pos", F.coalesce("joined", "id").alias("root"), (F.col("used") | (F.col("id") == F.col("hub"))).alias("used")
+                "bucket", "id", "size", "pos", "central", F.coalesce("joined", "id").alias("root"), (F.col("used") | (F.col("id") == F.col("hub"))).alias("used")
             )
         )
     several = state.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("bucket")
@@ -143,13 +152,16 @@ def similar_links(buckets: DataFrame, sets: DataFrame, similarity: float) -> Dat
     """Links that connect all similar sets that share a bucket.
 
     Sets that hubs leave in different classes are compared through their own rarest elements. Those are counted
-    anew among these few sets, so that what a large group has in common brings no pairs together.
+    anew among these few sets, so that what a large group has in common brings no pairs together. The shorter set
+    of a pair needs to show fewer elements than the longer one.
     """
     links, rest = hub_links(buckets, sets, similarity)
     apart = fixed(sets.join(rest.select("id", "root").distinct(), "id"))
     counts = element_counts(apart)
     shown = apart.select("id", "root", rare_first(counts, similarity, F.col("runs")).alias("p"))
     members = shown.select("id", "root", "p.size", F.posexplode("p.token").alias("pos", "bucket"))
-    hubs = members.select("bucket", F.col("id").alias("hub"), F.col("size").alias("hub_size"), F.col("pos").alias("hub_pos"), F.col("root").alias("hub_root"))
-    pairs = members.join(hubs, "bucket").where("id < hub and root <> hub_root").where(_may_match(similarity))
+    shorter = members.where(F.col("size") - F.col("pos") >= F.ceil(F.lit(2 * similarity / (1 + similarity)) * F.col("size") - 1e-9))
+    hubs = shorter.select("bucket", F.col("id").alias("hub"), F.col("size").alias("hub_size"), F.col("pos").alias("hub_pos"), F.col("root").alias("hub_root"))
+    ordered = "hub_size < size or (hub_size = size and hub < id)"
+    pairs = members.join(hubs, "bucket").where("root <> hub_root").where(ordered).where(_may_match(similarity))
     return fixed(links.union(_verified(pairs.selectExpr("id a", "hub b").distinct(), apart, similarity)))
