@@ -5,16 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridelake.plans.storage import shared_folder
+from ridelake.plans.storage import new_run_folder
 
 #: Rows up to which a table of keys and a few numbers is sent whole to every executor, some 20 MB.
 BROADCAST_ROWS = 400_000
 
 
 def fixed(df: DataFrame) -> DataFrame:
-    """The same rows, computed once and kept in the cluster's shared checkpoint folder."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint()
+    """The same rows, computed once and kept as a table in the cluster's shared folder.
+
+    A table read back has the size of its files. A checkpointed one keeps the size estimated for its plan, which
+    multiplies with every join: after some passes over links, planning alone takes minutes and the driver's memory.
+    """
+    folder = new_run_folder(df.sparkSession, "fixed")
+    df.write.parquet(f"{folder}/rows")
+    return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/rows")
 
 
 def join_checked(large: DataFrame, small: DataFrame, on: str, how: str = "inner", rows: int = BROADCAST_ROWS) -> DataFrame:
