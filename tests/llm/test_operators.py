@@ -73,6 +73,22 @@ def test_later_similar_lines_go_and_short_ones_stay(spark):
     assert out == {0: (texts[0], 0), 1: ("first here is something else entirely\nshort line", 1), 2: ("", 1), 3: (None, 0), 4: ("", 0)}
 
 
+def test_variants_of_one_line_meet_through_it(spark):
+    """Most variants are less than similar to each other, but similar to the line they were made from."""
+    rng = random.Random(5)
+    base = made_up_text(rng, 87).split()
+    texts = []
+    for i in range(90):
+        words = list(base)
+        for at in rng.sample(range(len(base)), i % 3 + 1):
+            words[at] = f"changed{i}at{at}"
+        texts.append(" ".join(words))
+    texts.insert(40, " ".join(base))
+    out = remove_repeated_lines(table(spark, texts)).where("n_lines_removed = 0").collect()
+    assert {r.doc_id for r in out} == set(brute_classes(texts))
+    assert len(out) < 70
+
+
 def test_passages_with_few_edits_are_found(spark):
     rng = random.Random(2)
     items = [made_up_text(rng, n) for n in (14, 25, 59)]
