@@ -34,16 +34,29 @@ MARKS = frozenset(
     "newsletter notice popup promo promoted related share sharing sidebar social sponsor sponsored subscribe".split()
 )
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>", re.S)
-_MARKED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
-_HIDDEN = re.compile(r"\bhidden\b|\baria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.I)
+#: Words that make a class name speak of the layout around an element, as in ``no-sidebar``.
+LAYOUT = frozenset("no not has have with without".split())
+_ATTRIBUTE = re.compile(r"([^\s\"'>/=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
+_UNSEEN = re.compile(r"display\s*:\s*none", re.I)
 
 
-def _is_marked(attributes: str) -> bool:
-    """Whether an element's attributes say that it holds no article text."""
-    if not attributes.strip():
+def _is_marked(element: str, attributes: str) -> bool:
+    """Whether an element's attributes say that it holds no article text.
+
+    The page itself is never marked, and ``main`` only by being hidden, not by a class name.
+    """
+    if not attributes.strip() or element in ("html", "body"):
         return False
-    words = (w for m in _MARKED.finditer(attributes) for w in re.split(r"[^a-z0-9]+", (m[1] or m[2] or m[3] or "").lower()))
-    return any(w in MARKS for w in words) or bool(_HIDDEN.search(attributes))
+    for m in _ATTRIBUTE.finditer(attributes):
+        name, value = m[1].lower(), (m[2] or m[3] or m[4] or "").lower()
+        if name == "hidden" or name == "aria-hidden" and value == "true" or name == "style" and _UNSEEN.search(value):
+            return True
+        if name in ("class", "id", "role") and element != "main":
+            for word in value.split():
+                parts = re.split(r"[^a-z0-9]+", word)
+                if word == "hidden" or not MARKS.isdisjoint(parts) and LAYOUT.isdisjoint(parts):
+                    return True
+    return False
 
 
 def lines_of(html: str) -> list[tuple[str, bool, bool]]:
@@ -78,14 +91,14 @@ def lines_of(html: str) -> list[tuple[str, bool, bool]]:
                     end_block()
                 del open_[depth:]
             continue
-        skipped = open_[-1][1] or name in BOILERPLATE or _is_marked(found[3])
+        skipped = open_[-1][1] or name in BOILERPLATE or _is_marked(name, found[3])
         if name not in INLINE or skipped != open_[-1][1]:
             end_block()
         if name in VOID or found[3].endswith("/") and name not in RAW:
             continue
         if name in ("p", "li") and open_[-1][0] == name:
             open_.pop()
-            skipped = open_[-1][1] or _is_marked(found[3])
+            skipped = open_[-1][1] or _is_marked(name, found[3])
         if name in RAW:
             end = re.compile(rf"</{re.escape(name)}\b[^>]*>?", re.I).search(html, at)
             at = end.end() if end else len(html)
@@ -102,7 +115,7 @@ def main_text(html: str | None) -> str:
     dropped, however short.
     """
     lines = lines_of(html or "")
-    marked = any(inside and text for _, text, inside in lines)
+    marked = any(good and inside for _, good, inside in lines)
     sizes = [len(text) if good and (inside or not marked) else 0 for text, good, inside in lines]
     # An empty line on either side of a run of text makes its ends a surge and a dive.
     sums = [sum(sizes[max(i - WINDOW + 1, 0) : i + 1]) for i in range(len(sizes))]

@@ -166,3 +166,12 @@ def test_page_text_is_the_article():
     assert main_text(page) == "Head & more\nOne two\nx"
     assert main_text("<div id=sidebar>links</div><p>Only   text</p><script>var a='<p>'</script>") == "Only text"
     assert main_text(None) == main_text("") == ""
+
+
+def test_class_names_and_comments_do_not_empty_a_page():
+    post = "<div class='post'><p>The post itself.</p></div>"
+    assert main_text(f"{post}<article class='comment-body'><p>A reader's comment</p></article>") == "The post itself."
+    for around in ("body class='no-sidebar'", "body class='header-fixed'", "main class='overflow-hidden share'", "div class='has-sidebar'", "div aria-hidden='false'"):
+        assert main_text(f"<{around}>{post}</{around.split()[0]}>") == "The post itself."
+    for around in ("div hidden", "div class='a hidden'", "main hidden", "p style='display: none'", "div aria-hidden=true"):
+        assert main_text(f"<{around}>unseen</{around.split()[0]}><p>seen</p>") == "seen"
