@@ -1,8 +1,8 @@
 """Main text of web pages by line-block distribution.
 
-Markup is stripped so that every block of the page is a line. Lines in parts that hold no article text,
-such as menus and footers, count as empty. Text lengths are summed over sliding windows of lines: where the sum surges
-the main text begins, and where it dives the text ends.
+Markup is stripped so that every block of the page is a line. Parts that hold no article text, such as menus and
+footers, are left out, and lines that are nothing but links count as empty. Text lengths are summed over sliding windows
+of lines: where the sum surges the main text begins, and where it dives for the last time the text ends.
 """
 
 from __future__ import annotations
@@ -16,6 +16,8 @@ from pyspark.sql import types as T
 
 #: Lines in a window.
 WINDOW = 3
+#: Characters in a window from which text surges as main text does, about a printed line.
+SURGE = 80
 #: Elements whose content is never article text.
 BOILERPLATE = frozenset(
     "nav header footer aside form script style noscript template iframe object svg canvas button select textarea dialog menu head title video audio".split()
@@ -26,6 +28,7 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split()
 )
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Elements whose content is not markup.
 RAW = frozenset("script style textarea title noscript template iframe".split())
 #: Words in a class, id or role that mark menus, notices, adverts and reader comments.
@@ -59,22 +62,27 @@ def _is_marked(element: str, attributes: str) -> bool:
     return False
 
 
-def lines_of(html: str) -> list[tuple[str, bool, bool]]:
-    """Every block's text, whether it can be article text, and whether it lies in an ``article`` or ``main`` element."""
-    lines: list[tuple[str, bool, bool]] = []
+def lines_of(html: str) -> list[tuple[str, bool, bool, bool]]:
+    """Every block's text, whether it can be article text, whether it lies in an ``article`` or ``main`` element, and
+    whether it is nothing but links. A heading that is a link is text."""
+    lines: list[tuple[str, bool, bool, bool]] = []
     part: list[str] = []
-    open_: list[tuple[str, bool, bool]] = [("", False, False)]
+    plain = False
+    open_: list[tuple[str, bool, bool, str]] = [("", False, False, "")]
     at = 0
 
     def end_block() -> None:
+        nonlocal plain
         text = " ".join(unescape("".join(part)).split())
         if text:
-            lines.append((text, not open_[-1][1], open_[-1][2]))
+            lines.append((text, not open_[-1][1], open_[-1][2], not plain))
         part.clear()
+        plain = False
 
     while at < len(html):
         found = _TOKEN.search(html, at)
         part.append(html[at : found.start()] if found else html[at:])
+        plain = plain or open_[-1][3] != "a" and any(c.isalnum() for c in part[-1])
         if not found:
             break
         at, name = found.end(), (found[2] or "").lower()
@@ -103,7 +111,8 @@ def lines_of(html: str) -> list[tuple[str, bool, bool]]:
             end = re.compile(rf"</{re.escape(name)}\b[^>]*>?", re.I).search(html, at)
             at = end.end() if end else len(html)
             continue
-        open_.append((name, skipped, open_[-1][2] or name in ("article", "main")))
+        kind = "a" if name == "a" and "href" in found[3].lower() else "h" if name in HEADINGS else ""
+        open_.append((name, skipped, open_[-1][2] or name in ("article", "main"), open_[-1][3] or kind))
     end_block()
     return lines
 
@@ -111,27 +120,29 @@ def lines_of(html: str) -> list[tuple[str, bool, bool]]:
 def main_text(html: str | None) -> str:
     """The article of a page, one line for each of its blocks; empty if there is none.
 
-    Where a page marks its article, lines outside it count as empty too. Between the surge and the dive nothing is
-    dropped, however short.
+    Where a page marks its article, all of it is kept and nothing else. Between the first surge and the last dive
+    nothing is dropped, however short.
     """
-    lines = lines_of(html or "")
-    marked = any(good and inside for _, good, inside in lines)
-    sizes = [len(text) if good and (inside or not marked) else 0 for text, good, inside in lines]
-    # An empty line on either side of a run of text makes its ends a surge and a dive.
-    sums = [sum(sizes[max(i - WINDOW + 1, 0) : i + 1]) for i in range(len(sizes))]
-    best, start, total = (0, 0, 0), None, 0
-    for i, size in enumerate([*sizes, *[0] * WINDOW]):
-        now = sums[i] if i < len(sums) else sum(sizes[i - WINDOW + 1 :])
-        if start is None and now > 0:
-            start, total = i, 0
-        if start is not None:
-            total += size
-            if now == 0 or i == len(sizes) + WINDOW - 1:
-                best = max(best, (total, -start, i))
-                start = None
-    if marked:
-        best = (1, 0, len(lines))
-    return "\n".join(text for (text, _, _), size in list(zip(lines, sizes))[-best[1] : best[2]] if size)
+    lines = [line for line in lines_of(html or "") if line[1]]
+    marked = [text for text, _, inside, _ in lines if inside]
+    return "\n".join(marked or _between_surges([text for text, *_ in lines], [0 if links else len(text) for text, *_, links in lines]))
+
+
+def _between_surges(texts: list[str], sizes: list[int]) -> list[str]:
+    """The texts from the first to the last run that surges as main text does; all if there are only links.
+
+    A window of empty lines ends a run. Fewer empty lines belong to the run beside them.
+    """
+    runs: list[tuple[int, int, int]] = []
+    start = 0
+    empty = [i for i in range(len(sizes) - WINDOW + 1) if not any(sizes[i : i + WINDOW])]
+    for i in [*empty, len(sizes)]:
+        if i > start:
+            runs.append((max(sum(sizes[k : min(k + WINDOW, i)]) for k in range(start, i)), start, i))
+        start = max(start, i + WINDOW)
+    least = min(SURGE, max((peak for peak, *_ in runs), default=0))
+    main = [run for run in runs if run[0] >= least]
+    return texts[main[0][1] : main[-1][2]] if least else texts
 
 
 @F.arrow_udf(T.StringType())

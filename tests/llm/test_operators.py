@@ -175,3 +175,17 @@ def test_class_names_and_comments_do_not_empty_a_page():
         assert main_text(f"<{around}>{post}</{around.split()[0]}>") == "The post itself."
     for around in ("div hidden", "div class='a hidden'", "main hidden", "p style='display: none'", "div aria-hidden=true"):
         assert main_text(f"<{around}>unseen</{around.split()[0]}><p>seen</p>") == "seen"
+
+
+def test_every_part_of_an_article_without_its_own_element_is_kept():
+    skipped = "<ul class='related'><li>a</li><li>b</li><li>c</li></ul><aside>d</aside><form>e</form>"
+    menu = "".join(f"<li><a href='/{i}'>Topic {i}</a></li>" for i in range(5))
+    long = "A paragraph of the article that is long enough to fill more than a printed line of text."
+    page = f"<ul>{menu}</ul><h1><a href='/'>Head</a></h1><p>{long}</p><p>Short.</p>{skipped}<p>End.</p><ul>{menu}</ul><p>{long}</p><ul>{menu}</ul><p>Imprint</p>"
+    topics = [f"Topic {i}" for i in range(5)]
+    assert main_text(page).split("\n") == ["Head", long, "Short.", "End.", *topics, long]
+
+
+def test_given_pages_keep_their_article_without_its_tags(spark, medium):
+    for row in queries.read(spark, medium, "pages").select("html").collect():
+        assert main_text(row.html.replace("<article>", "<div>").replace("</article>", "</div>")) == main_text(row.html) != ""
