@@ -57,6 +57,21 @@ def _is_iban(span: Column) -> Column:
     return F.aggregate(F.split(moved, ""), F.lit(0), lambda total, c: F.when(c == "", total).otherwise(step(total, c))) == 1
 
 
+#: Countries by the length of their account numbers (IBAN).
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "AO CV GW LY MZ PT ST",
+    26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD", 28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+
+
+def _iban_pattern() -> str:
+    """Exactly as many characters as the country's numbers have, so that words after a number do not join it."""
+    forms = (f"(?:{'|'.join(codes.split())})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}" for length, codes in IBAN_COUNTRIES.items())
+    return rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{'|'.join(forms)})(?![A-Za-z0-9])"
+
+
 # Quantifiers are possessive and starts are anchored to the start of a run wherever that finds the same
 # spans, so that a long run of one kind of character takes linear time.
 KINDS = (
@@ -64,7 +79,7 @@ KINDS = (
     Kind("ip", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", ".", _is_ip, "ip|host|server|address", 0.8, True),
     Kind("card", r"[0-9]++(?:(?<=[0-9][0-9])|(?=[ -][0-9]))(?:[ -][0-9]++)*+", "", _is_card, "card|visa|credit|pay", 0.8, True),
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", "+", lambda s: F.length(_digits(s)).between(9, 15), "call|phone|tel|mobile", 0.8, True),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}+(?![A-Za-z0-9])", "", _is_iban, "iban|account|bank|konto|compte|cuenta", 0.8),
+    Kind("iban", _iban_pattern(), "", _is_iban, "iban|account|bank|konto|compte|cuenta", 0.8),
     Kind("national_id", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", "-", lambda s: ~s.rlike("^(?:000|666|9)"), "ssn|social|security|passport|identity", 0.5),
     Kind("secret", r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]{24,}+", "", lambda s: s.rlike("[0-9]") & s.rlike("[A-Za-z]"), "token|secret|password|passwd|api.?key|credential|bearer", 0.5),
 )

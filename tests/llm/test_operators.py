@@ -156,6 +156,15 @@ def test_personal_data_spans(spark):
     ]
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    # The account numbers are published examples; the text around them is made up.
+    german, british, belgian = "DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432", "BE68 5390 0754 7034"
+    texts = [f"{british} Please pay", f"{german} BIC COBADEFF", f"{german} {british} {belgian} 2024", f"{german}1", "DE88 3704 0044 0532 0130 00 A"]
+    out = find_personal_data(table(spark, texts)).select("doc_id", F.transform("iban", lambda x: F.array(x["start"], x["end"])).alias("s"))
+    found = [[texts[r.doc_id][a:b] for a, b in r.s] for r in out.orderBy("doc_id").collect()]
+    assert found == [[british], [german], [german, british, belgian], [], []]
+
+
 def test_repeated_words_and_lines_are_counted(spark):
     rows = text_statistics(table(spark, ["a b c x a b c\na b c x a b c", "a a a a", "one", None, "é #1\n\n\n"])).orderBy("doc_id").collect()
     assert [(r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) for r in rows] == [(14, 14, 0, 1, 14), (4, 4, 0, 0, 4), (1, 3, 0, 0, 0), (0, 0, 0, 0, 0), (2, 3, 1, 0, 0)]
