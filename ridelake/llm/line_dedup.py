@@ -1,6 +1,6 @@
 """Removal of repeated lines by an exact set-similarity join.
 
-The tokens of a line are its runs of five words. They are ordered from rare to common, so two
+The tokens of a line are its runs of five words; a shorter line is one token. They are ordered from rare to common, so two
 similar lines must share one of their first few tokens. Lines that do are filtered by length and by
 the position of the shared token, then compared exactly.
 """
@@ -24,8 +24,8 @@ WORDS = 5
 SIMILARITY = 0.8
 
 
-def line_runs(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Lines of five or more words and their tokens.
+def line_runs(column: pa.Array, short: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Lines with words and their tokens; without ``short``, only lines of five or more words.
 
     Returns each line's row and number in its text, then for every distinct token its line
     (an index into the first two) and the token.
@@ -36,7 +36,7 @@ def line_runs(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
     row = np.repeat(np.arange(len(column)), np.diff(bounds))
     line = np.searchsorted(newline, starts) + row
     first = np.flatnonzero(np.diff(line, prepend=-1))
-    group, token, _ = runs(hashes, np.append(first, len(hashes)), WORDS, whole_if_short=False)
+    group, token, _ = runs(hashes, np.append(first, len(hashes)), WORDS, whole_if_short=short)
     used = np.unique(group)
     at = first[used]
     number = line[at] - row[at] - np.searchsorted(newline, rows[row[at]])
@@ -64,10 +64,13 @@ def _line_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _rare_tokens(batches: Iterator[pa.RecordBatch], counts: np.ndarray, similarity: float) -> Iterator[pa.RecordBatch]:
-    """The rarest tokens of each distinct line, with the line's number of tokens and the token's place."""
+    """The rarest tokens of each distinct line, with the line's number of tokens and the token's place.
+
+    Lines of fewer than five words share their token only with equal lines, which their key already brings together.
+    """
     for batch in batches:
         for part in slices(batch.column("text")):
-            row, _, group, token = line_runs(part)
+            row, _, group, token = line_runs(part, short=False)
             key = group_keys(len(row), group, token)
             _, once = np.unique(key, return_index=True)
             order = np.lexsort((token, counts[counter_of(token)], group))
@@ -111,8 +114,8 @@ def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "tex
 
     Lines are similar when the Jaccard similarity of their sets of five-word runs is at least
     ``similarity``. Of all lines linked by similarity, the first by document key and line number
-    stays. Lines of fewer than five words have no such run and always stay, as do
-    texts without a key; a null text stays null. Rows that repeat a key lose the same lines. An
+    stays. A line of fewer than five words is similar only to lines of the same words. Lines without words
+    always stay, as do texts without a key; a null text stays null. Rows that repeat a key lose the same lines. An
     existing column ``n_lines_removed`` is replaced.
     """
     plain = docs.select(F.col(key).alias("id"), F.col(text).alias("text")).where("id is not null and text is not null")

@@ -65,12 +65,12 @@ def test_near_duplicate_classes_equal_brute_force(spark, edited):
     assert [found[i] for i in range(len(edited))] == brute_classes(edited)
 
 
-def test_later_similar_lines_go_and_short_ones_stay(spark):
+def test_later_similar_lines_go_short_ones_too(spark):
     line = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu nu xi omicron pi rho sigma tau upsilon phi chi psi omega end"
     near = line + " more"
-    texts = [f"{line}\nshort line", f"first here is something else entirely\n{near}\nshort line", line, None, ""]
+    texts = [f"{line}\nshort line", f"first here is something else entirely\n{near}\n\nshort  line\nshort lines", line, None, ""]
     out = {r.doc_id: (r.text, r.n_lines_removed) for r in remove_repeated_lines(table(spark, texts)).collect()}
-    assert out == {0: (texts[0], 0), 1: ("first here is something else entirely\nshort line", 1), 2: ("", 1), 3: (None, 0), 4: ("", 0)}
+    assert out == {0: (texts[0], 0), 1: ("first here is something else entirely\n\nshort lines", 2), 2: ("", 1), 3: (None, 0), 4: ("", 0)}
 
 
 def test_variants_of_one_line_meet_through_it(spark):
