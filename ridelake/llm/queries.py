@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridelake.llm.collocations import collocations
 from ridelake.llm.decontamination import items_found
 from ridelake.llm.html_text import extract_text
 from ridelake.llm.language import fit_languages, language_of
@@ -15,7 +16,10 @@ from ridelake.llm.personal_data import KINDS, find_personal_data, span_list
 from ridelake.llm.quality_classifier import fit_quality, quality_of
 from ridelake.llm.quality_rules import failed_rule, learn_rules, text_statistics
 from ridelake.llm.session import fixed
+from ridelake.llm.source_divergence import source_divergence
 from ridelake.llm.url_filter import judge_urls
+from ridelake.llm.web_archive import field, key_of, payload_digest, read_captures, write_archives
+from ridelake.plans.storage import new_run_folder
 
 #: Score from which a document is taken to be good.
 GOOD_FROM = 0.3
@@ -108,3 +112,27 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     model = fit_quality(docs.where(~held_out).join(labels, "doc_id"))
     scored = docs.select("doc_id", held_out.alias("held_out"), quality_of(model, F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= GOOD_FROM).cast("int"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as read back from web archives that hold each payload once."""
+    pages, archives = read(spark, folder, "pages"), new_run_folder(spark, "archives")
+    write_archives(pages, archives, key="page_id", url="url", payload="html")
+    captures, kind = read_captures(spark, archives), pages.schema["page_id"].dataType
+    response, again = F.col("response"), F.col("response.type") == "revisit"
+    return captures.select(
+        F.url_decode(field("metadata", "key")).cast(kind).alias("page_id"),
+        F.when(again, field(response["fields"], "content-length").cast("long")).otherwise(F.octet_length(response["payload"])).alias("payload_bytes"),
+        F.when(again, F.substring_index(response["digest"], ":", -1)).otherwise(payload_digest(response["payload"])).alias("payload_digest"),
+        response["type"].alias("record_type"), key_of(response["refers_to"]).cast(kind).alias("refers_to"), F.col("uri").alias("url"),
+    )
+
+
+def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words attract each other the most."""
+    return collocations(read(spark, folder, "documents"))
+
+
+def document_source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language are apart in their terms, and the leading terms of each source."""
+    return source_divergence(read(spark, folder, "documents"))

@@ -57,13 +57,16 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def hash_words(column: pa.Array, fold: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def hash_words(
+    column: pa.Array, fold: bool = False, tables: tuple[np.ndarray, np.ndarray] | None = None
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Hash, first byte and end byte of every word, and the index of each row's first word.
 
     The last array has one entry more than the column has rows. Bytes count from the column's first.
+    ``tables`` replaces the value of each byte and whether it separates words.
     """
     raw, bounds = text_bytes(column)
-    value, gap = _tables(fold)
+    value, gap = tables or _tables(fold)
     hashes, starts, ends = [], [], []
     inverse = pow(_ODD, -1, 1 << 64)
     at, size = 0, len(raw)
