@@ -11,6 +11,7 @@ of a message (same topic, partition and offset) count once.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -431,3 +432,27 @@ def latest_events(events: DataFrame, n: int | None = 10) -> DataFrame:
         "speed",
         "fare",
     )
+
+
+FLEET_STATUS_SCHEMA = (
+    "taxi_id bigint, events bigint, last_seen double, topic string, source_partition int, source_offset bigint, "
+    "pickup_lat double, pickup_lon double, dropoff_lat double, dropoff_lon double, speed int, fare double"
+)
+_STATUS = ("topic", "source_partition", "source_offset", *COORDINATE_FIELDS, "speed", "fare")
+
+
+def fleet_status(events: DataFrame) -> DataFrame:
+    """One row for each taxi: its number of served events, and the one with the latest event time.
+
+    Of events at the same time the one with the smallest topic, partition and offset counts.
+    """
+    rows = generalize_coordinates(events).withColumnsRenamed({"msg_partition": "source_partition", "msg_offset": "source_offset"})
+    return merge_fleet_status(rows.select("taxi_id", F.lit(1).cast("long").alias("events"), F.col("timestamp").alias("last_seen"), *_STATUS))
+
+
+def merge_fleet_status(*tables: DataFrame) -> DataFrame:
+    """Status tables of separate events as one. The order of the tables does not matter."""
+    rows = reduce(DataFrame.unionByName, tables)
+    latest = F.min(F.struct((-F.col("last_seen")).alias("before"), *_STATUS)).alias("latest")
+    merged = rows.groupBy("taxi_id").agg(F.sum("events").alias("events"), latest)
+    return merged.select("taxi_id", "events", (-F.col("latest.before")).alias("last_seen"), *[f"latest.{c}" for c in _STATUS])

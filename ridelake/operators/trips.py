@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.functions.ids import sha256_text
+from ridelake.functions.rounding import sum_half_up
 from ridelake.operators.copies import emit_copies
 
 #: A trip without these is not usable.
@@ -208,3 +209,14 @@ def trip_rejects(trips: DataFrame, bounds: TripBounds = SILVER_BOUNDS) -> DataFr
     ).filter(F.col("_copies") > 0)
     expanded = emit_copies(rejected.drop("_n"), "_copies")
     return expanded.select(*cols, F.coalesce(F.col("reason"), F.lit("duplicate")).alias("reason"))
+
+
+def restated_days(trips: DataFrame) -> DataFrame:
+    """Days that a monthly file changes after the file of their own month was delivered.
+
+    ``trips`` are clean trips with ``pickup_date`` and ``source_month``. Returns ``month`` (the file's), ``day``,
+    ``late_trips`` and their fares as ``late_revenue_usd``; months are compared as ``yyyy-MM`` text.
+    """
+    late = trips.where(F.date_format("pickup_date", "yyyy-MM") < F.col("source_month"))
+    days = late.groupBy(F.col("source_month").alias("month"), F.col("pickup_date").alias("day"))
+    return days.agg(F.count(F.lit(1)).alias("late_trips"), sum_half_up("fare_amount").alias("late_revenue_usd"))

@@ -6,9 +6,11 @@ a lazy DataFrame. The jobs that write these tables live in :mod:`ridelake.plans.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ridelake.operators import marts, star, trips, weather, zones
+from ridelake.operators import forecast, marts, star, trips, weather, zones
 from ridelake.plans import sqlparts
 from ridelake.plans.inputs import Inputs
 from ridelake.sources.schemas import TRIP_COLUMNS
@@ -114,6 +116,18 @@ def star_weather_impact(spark: SparkSession, folder: str) -> DataFrame:
     return star.star_weather_impact(Inputs(spark, folder).impact())
 
 
+def restated_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Mart days that a monthly trip file still changes after their own month was delivered."""
+    return trips.restated_days(Inputs(spark, folder).mart_trips())
+
+
+def zone_demand_forecast(
+    spark: SparkSession, folder: str, train_from: dt.date = trips.MART_DATE_FROM, train_to: dt.date = dt.date(2025, 2, 28), until: dt.date = trips.MART_DATE_TO
+) -> DataFrame:
+    """Daily trips of each pickup zone in the month after the training days, predicted and as they were."""
+    return forecast.zone_demand_forecast(Inputs(spark, folder, train_from, until).mart_trips(), train_from, train_to, until)
+
+
 # DuckDB SQL stating what the queries above return, over the source tables as views.
 _P = sqlparts
 KPI_DAILY_SQL = _P.with_ctes(_P.CLEAN_TRIPS, _P.KPI_DAILY) + "\nSELECT * FROM daily ORDER BY day"
@@ -189,3 +203,13 @@ FROM performance"""
 STAR_WEATHER_IMPACT_SQL = _P.with_ctes(_P.CLEAN_TRIPS, _P.KPI_DAILY, _P.WEATHER_HOURS, _P.WEATHER_DAILY, _P.IMPACT) + """
 SELECT day, nb_trips, avg_fare_usd, total_revenue_usd, avg_temp_c, total_precip_mm, weather_condition, temp_category
 FROM impact"""
+
+RESTATED_DAYS_SQL = _P.with_ctes(_P.CLEAN_TRIPS) + f"""
+SELECT source_month AS month, day, count(*) AS late_trips, {_P.hu_sum('fare_amount')} AS late_revenue_usd
+FROM mart WHERE strftime(day, '%Y-%m') < source_month GROUP BY source_month, day"""
+#: Zones, days and actual trips of the forecast; the predictions are checked against an error bound instead.
+ZONE_DEMAND_SQL = _P.with_ctes(_P.CLEAN_TRIPS) + """,
+zones AS (SELECT DISTINCT PULocationID AS zone_id FROM mart WHERE day <= DATE '2025-02-28'),
+days AS (SELECT CAST(unnest(generate_series(DATE '2025-03-01', DATE '2025-03-31', INTERVAL 1 DAY)) AS DATE) AS day)
+SELECT d.day, z.zone_id, (SELECT count(*) FROM mart m WHERE m.day = d.day AND m.PULocationID = z.zone_id) AS actual_trips
+FROM zones z, days d"""

@@ -20,6 +20,7 @@ from ridelake.operators.zones import zones_clean
 from ridelake.sources.tables import (
     read_landing_log,
     read_messages,
+    read_parquet_table,
     read_trips,
     read_weather_docs,
     read_zone_lookup,
@@ -31,12 +32,13 @@ WEATHER = "weather_docs"
 ZONES = "zone_lookup"
 LANDING_LOG = "landing_log"
 MESSAGES = "ride_messages"
+DELIVERIES = "run_deliveries"
 
 
 @dataclass
 class Inputs:
     """Readers over a folder holding ``trip_records``, ``weather_docs``, ``zone_lookup``,
-    ``landing_log`` and ``ride_messages`` as Parquet."""
+    ``landing_log``, ``ride_messages`` and ``run_deliveries`` as Parquet."""
 
     spark: SparkSession
     folder: str
@@ -62,6 +64,9 @@ class Inputs:
     def messages(self) -> DataFrame:
         return read_messages(self.spark, self.path(MESSAGES))
 
+    def deliveries(self) -> DataFrame:
+        return read_parquet_table(self.spark, self.path(DELIVERIES))
+
     # derived inputs
     def clean_trips(self) -> DataFrame:
         """Silver trips (no date window)."""

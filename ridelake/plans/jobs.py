@@ -18,14 +18,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ridelake.operators import marts, star, trips, weather, zones
+from ridelake.operators.deliveries import message_outcomes, reconcile
 from ridelake.operators.trips import MART_DATE_FROM, MART_DATE_TO
 from ridelake.plans import sqlparts
 from ridelake.plans.inputs import Inputs
 from ridelake.plans.storage import Lake, lake_for
 from ridelake.sources import landing
-from ridelake.sources.schemas import LANDING_LOG_SCHEMA, TRIP_SCHEMA, WEATHER_DOC_SCHEMA, WEATHER_HOUR_SCHEMA
+from ridelake.sources.schemas import LANDING_LOG_SCHEMA, MESSAGE_SCHEMA, TRIP_SCHEMA, WEATHER_DOC_SCHEMA, WEATHER_HOUR_SCHEMA
 from ridelake.sources.sinks import Warehouse, write_parquet, write_partitioned
-from ridelake.sources.tables import read_stored
+from ridelake.sources.tables import read_stored, read_zones_csv
 
 SILVER_TRIP_COLUMNS = (*[c for c in TRIP_SCHEMA.names if c != "VendorID"], "pickup_date", "vendor_pseudo")
 SILVER_TRIP_SCHEMA = T.StructType(
@@ -318,6 +319,8 @@ def monthly_refresh_job(
     as_of: dt.date | None = None,
     date_from: dt.date = MART_DATE_FROM,
     date_to: dt.date = MART_DATE_TO,
+    zones_csv: str | None = None,
+    warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Monthly entry point: pick the target month, land it if new and published, rebuild the layers.
 
@@ -326,7 +329,8 @@ def monthly_refresh_job(
     are rebuilt in that order from the bronze store; a failing stage stops the run and
     leaves earlier layers written. Landed months are recorded in the lake's landing log, so
     a second run for the same month reports ``already_exists``. The marts cover the pickup days
-    from ``date_from`` to ``date_to``.
+    from ``date_from`` to ``date_to``. ``zones_csv`` names a zone lookup as a CSV file with header, to use in place of the
+    table; ``warehouse`` a database to load the star schema into.
     """
     lake = lake_for(spark, lake_root, "refresh")
     src = Inputs(spark, folder)
@@ -346,15 +350,85 @@ def monthly_refresh_job(
         if docs:
             entries = entries.unionByName(landing.landing_entries(spark, "weather", [name], lake.bronze_weather))
         entries.select(*LANDING_LOG_SCHEMA.names).write.mode("append").parquet(lake.landing_log)
-    bronze_trips = read_stored(spark, lake.bronze_trips, TRIP_SCHEMA)
-    bronze_docs = spark.read.schema(WEATHER_DOC_SCHEMA).json(lake.bronze_weather)
-    run_silver_trips(bronze_trips, lake)
-    run_silver_weather(bronze_docs, lake)
-    run_gold(spark, lake, src.zone_lookup(), date_from, date_to)
-    run_star(spark, lake)
+    rebuild(spark, lake, src.zone_lookup() if zones_csv is None else read_zones_csv(spark, zones_csv), date_from, date_to, warehouse)
     return spark.createDataFrame([(name, status, landed, True)], REFRESH_SCHEMA)
 
 
+def outstanding_months(staged: DataFrame, log: DataFrame, dataset: str, month: str) -> list[str]:
+    """Months that ``staged`` has in column ``month`` and the log does not list as landed for ``dataset``."""
+    landed = log.where(F.col("dataset") == dataset).select(F.col("month").alias(month)).distinct()
+    return sorted(r[0] for r in staged.select(month).distinct().join(landed, month, "left_anti").collect())
+
+
+def land_outstanding(spark: SparkSession, src: Inputs, lake: Lake) -> DataFrame:
+    """Land the trips and weather of every staged month that the lake's log does not list.
+
+    A dataset's months are logged after their landing has succeeded, so months whose landing fails are landed by the
+    next run. Returns ``month`` and ``rows`` of the trips landed now.
+    """
+    bootstrap_lake(spark, src, lake)
+    log, landed = _read_log(spark, lake), None
+    staged, docs = src.trips(), src.weather_docs()
+    stores = (("taxi", staged, "source_month", landing.land_trips, lake.bronze_trips), ("weather", docs, "month", landing.land_weather, lake.bronze_weather))
+    counts = []
+    for dataset, table, month, land, path in stores:
+        months = outstanding_months(table, log, dataset, month)
+        if months:
+            counts += [(r["month"], r["rows"]) for r in land(table, path, months).collect() if dataset == "taxi"]
+            entries = landing.landing_entries(spark, dataset, months, path)
+            entries.select(*LANDING_LOG_SCHEMA.names).write.mode("append").parquet(lake.landing_log)
+            landed = [*(landed or []), *months] if dataset == "taxi" else landed
+    counts += [(m, 0) for m in landed or [] if m not in dict(counts)]
+    return spark.createDataFrame(counts, "month string, rows bigint")
+
+
+def catch_up_job(
+    spark: SparkSession,
+    folder: str,
+    lake_root: str | None = None,
+    date_from: dt.date = MART_DATE_FROM,
+    date_to: dt.date = dt.date(2025, 4, 30),
+    zones_csv: str | None = None,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
+    """Land every staged month not yet landed, then rebuild silver, gold and the star schema over a date window.
+
+    Returns each staged month with its ``status``, the rows landed now and its trips in the marts. ``zones_csv`` names a
+    zone lookup as a CSV file with header, to use in place of the table; ``warehouse`` a database to load the star schema into.
+    """
+    lake, src = lake_for(spark, lake_root, "catch_up"), Inputs(spark, folder)
+    landed = land_outstanding(spark, src, lake)
+    rebuild(spark, lake, src.zone_lookup() if zones_csv is None else read_zones_csv(spark, zones_csv), date_from, date_to, warehouse)
+    window = trips.filter_date_range(read_silver_trips(spark, lake), "pickup_date", date_from, date_to)
+    in_marts = window.groupBy(F.col("source_month").alias("month")).agg(F.count(F.lit(1)).alias("mart_trips"))
+    months = src.trips().select(F.col("source_month").alias("month")).distinct()
+    status = F.when(F.col("rows").isNull(), landing.ALREADY_EXISTS).otherwise(landing.INGESTED)
+    joined = months.join(landed, "month", "left").join(in_marts, "month", "left")
+    return joined.select("month", status.alias("status"), F.col("rows").alias("rows_landed"), F.coalesce("mart_trips", F.lit(0)).alias("mart_trips"))
+
+
+def rebuild(spark: SparkSession, lake: Lake, zone_lookup: DataFrame, date_from: dt.date, date_to: dt.date, warehouse: Warehouse | None = None) -> None:
+    """Rebuild silver, gold and the star schema from the landed months."""
+    run_silver_trips(read_stored(spark, lake.bronze_trips, TRIP_SCHEMA), lake)
+    run_silver_weather(spark.read.schema(WEATHER_DOC_SCHEMA).json(lake.bronze_weather), lake)
+    run_gold(spark, lake, zone_lookup, date_from, date_to)
+    run_star(spark, lake, warehouse)
+
+
+# ---------------------------------------------------------------- ride-event topic
+
+def stream_reconciliation_job(spark: SparkSession, folder: str, lake_root: str | None = None) -> DataFrame:
+    """Balance the messages of the topic with what the consumer runs received; write the lost ones for replay.
+
+    Lost messages are stored as they were sent, by arrival date, in the lake's ``replay`` stream table.
+    """
+    lake, src = lake_for(spark, lake_root, "reconciliation"), Inputs(spark, folder)
+    outcomes = message_outcomes(src.messages(), src.deliveries())
+    lost = outcomes.where(F.col("outcome") == "lost").select(*MESSAGE_SCHEMA.names, "arrival_date")
+    write_partitioned(lost, lake.stream("replay"), "arrival_date")
+    return reconcile(outcomes)
+
+
 # DuckDB SQL stating what the audit and month selection return, over the source tables as views.
 _P = sqlparts
 _AUDIT_CTES = (_P.CLEAN_TRIPS, _P.ZONES, _P.KPI_DAILY, _P.ZONE_KPIS, _P.PERFORMANCE, _P.WEATHER_HOURS, _P.WEATHER_DAILY, _P.IMPACT)
@@ -403,3 +477,11 @@ UNION ALL SELECT 'dim_weather', count(*) FROM impact
 UNION ALL SELECT 'fact_trips', count(*) FROM daily
 UNION ALL SELECT 'dm_performance', count(*) FROM performance
 UNION ALL SELECT 'dm_weather_impact', count(*) FROM impact"""
+
+CATCH_UP_SQL = _P.with_ctes(_P.CLEAN_TRIPS) + """,
+landed AS (SELECT DISTINCT month FROM landing_log WHERE dataset = 'taxi')
+SELECT t.source_month AS month, CASE WHEN l.month IS NULL THEN 'ingested' ELSE 'already_exists' END AS status,
+       CASE WHEN l.month IS NULL THEN count(*) FILTER (WHERE tpep_pickup_datetime IS NOT NULL AND tpep_dropoff_datetime IS NOT NULL) END AS rows_landed,
+       (SELECT count(*) FROM clean c WHERE c.source_month = t.source_month
+        AND CAST(c.tpep_pickup_datetime AS DATE) BETWEEN DATE '2024-01-01' AND DATE '2025-04-30') AS mart_trips
+FROM trip_records t LEFT JOIN landed l ON l.month = t.source_month GROUP BY t.source_month, l.month"""

@@ -67,5 +67,10 @@ def oracle_queries() -> dict[str, str]:
         "stream_payment_counts": streams.STREAM_PAYMENT_COUNTS_SQL,
         "stream_revenue_by_borough": streams.STREAM_REVENUE_BY_BOROUGH_SQL,
         "ride_events_hourly": streams.RIDE_EVENTS_HOURLY_SQL,
+        "restated_days": batch.RESTATED_DAYS_SQL,
+        "serving_table_history": realtime.SERVING_TABLE_HISTORY_SQL,
+        "stream_reconciliation_job": realtime.STREAM_RECONCILIATION_SQL,
+        "catch_up_job": jobs.CATCH_UP_SQL,
+        "fleet_status_job": streams.FLEET_STATUS_SQL,
         "events_by_hour": streams.RIDE_EVENTS_HOURLY_SQL,
     }

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ridelake.operators import events as ev
+from ridelake.operators.deliveries import serving_history
 from ridelake.plans import sqlparts
 from ridelake.plans.inputs import Inputs
 
@@ -92,6 +93,12 @@ def events_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     return ev.events_by_hour(Inputs(spark, folder).served(["event_time", "fare", "broker_ts"]))
 
 
+def serving_table_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Served events as many consumer runs stored them: one row per message, from its earliest delivery."""
+    src = Inputs(spark, folder)
+    return serving_history(src.messages(), src.deliveries())
+
+
 # DuckDB SQL stating what the queries above return, over the source tables as views.
 _P = sqlparts
 _SERVED = _P.with_ctes(_P.SERVED_EVENTS)
@@ -181,3 +188,24 @@ SELECT msg_partition, msg_offset, timezone('UTC', broker_ts) AS broker_ts,
   json_extract_string(doc, '$.payment_type') AS payment_type,
   NOT well_formed AS malformed
 FROM docs"""
+
+HISTORY = """
+history AS (
+  SELECT topic, msg_partition, msg_offset, count(*) AS deliveries, count(DISTINCT run_id) AS runs,
+         arg_min(run_id, (delivered_at, delivery_id)) AS stored_run, min(delivered_at) AS stored_at
+  FROM run_deliveries GROUP BY ALL
+)"""
+SERVING_TABLE_HISTORY_SQL = _P.with_ctes(_P.SERVED_EVENTS, HISTORY) + """
+SELECT topic, msg_partition AS source_partition, msg_offset AS source_offset,
+       sha256(concat_ws('/', topic, msg_partition, msg_offset)) AS event_id, taxi_id, "timestamp", fare,
+       stored_run, timezone('UTC', stored_at) AS stored_at, deliveries, runs
+FROM served JOIN history USING (topic, msg_partition, msg_offset)"""
+STREAM_RECONCILIATION_SQL = _P.with_ctes(_P.SERVED_EVENTS, HISTORY) + """
+SELECT m.topic, m.msg_partition, CAST(timezone('UTC', m.broker_ts) AS DATE) AS arrival_date, count(*) AS messages,
+       count(*) FILTER (WHERE h.deliveries IS NOT NULL AND s.topic IS NOT NULL) AS served,
+       count(*) FILTER (WHERE h.deliveries IS NOT NULL AND s.topic IS NULL) AS rejected,
+       count(*) FILTER (WHERE h.deliveries IS NULL) AS lost, count(*) FILTER (WHERE h.deliveries > 1) AS redelivered
+FROM messages m
+LEFT JOIN history h ON h.topic = m.topic AND h.msg_partition = m.msg_partition AND h.msg_offset = m.msg_offset
+LEFT JOIN served s ON s.topic = m.topic AND s.msg_partition = m.msg_partition AND s.msg_offset = m.msg_offset
+GROUP BY ALL"""

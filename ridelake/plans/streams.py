@@ -14,6 +14,7 @@ from ridelake.plans import sqlparts
 from ridelake.plans.inputs import MESSAGES
 from ridelake.plans.storage import Lake, lake_for
 from ridelake.streaming import aggregates as agg
+from ridelake.streaming.fleet_status import read_fleet_status, start_fleet_status
 from ridelake.streaming.ride_stream import StreamSinks, read_serving, start_ride_stream
 from ridelake.streaming.source import read_message_files
 
@@ -47,6 +48,18 @@ def ride_stream_job(spark: SparkSession, folder: str, lake_root: str | None = No
     return read_serving(spark, sinks.serving)
 
 
+def fleet_status_job(spark: SparkSession, folder: str, lake_root: str | None = None, messages: DataFrame | None = None) -> DataFrame:
+    """Bring the table of every taxi's latest event up to date with what is there of ``messages``, and return it.
+
+    ``messages`` is a stream, for example of a live topic; the stored messages by default.
+    """
+    lake = lake_for(spark, lake_root, "fleet_status")
+    path = lake.stream("fleet_status")
+    stream = _stored_messages(spark, folder) if messages is None else messages
+    start_fleet_status(stream, path, lake.checkpoint("fleet_status"), available_now=True).awaitTermination()
+    return read_fleet_status(spark, path)
+
+
 def _run_aggregate(spark: SparkSession, folder: str, lake_root: str | None, name: str, running: agg.Running) -> DataFrame:
     lake = lake_for(spark, lake_root, name)
     path = lake.stream(name)
@@ -113,3 +126,14 @@ SELECT make_timestamp(CAST(floor("timestamp" / 3600) * 3600000000 AS BIGINT)) AS
        sum(fare) AS fare_sum,
        count(*) FILTER (WHERE broker_ts > to_timestamp("timestamp") + INTERVAL 10 MINUTE) AS late_events
 FROM served GROUP BY 1"""
+
+FLEET_STATUS_SQL = _SERVED + """,
+ranked AS (
+  SELECT *, count(*) OVER (PARTITION BY taxi_id) AS events,
+         row_number() OVER (PARTITION BY taxi_id ORDER BY "timestamp" DESC, topic, msg_partition, msg_offset) AS place
+  FROM served
+)
+SELECT taxi_id, events, "timestamp" AS last_seen, topic, msg_partition AS source_partition, msg_offset AS source_offset,
+       round_even(pickup_lat, 2) AS pickup_lat, round_even(pickup_lon, 2) AS pickup_lon,
+       round_even(dropoff_lat, 2) AS dropoff_lat, round_even(dropoff_lon, 2) AS dropoff_lon, speed, fare
+FROM ranked WHERE place = 1"""

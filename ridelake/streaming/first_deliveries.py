@@ -24,11 +24,12 @@ def tagged(df: DataFrame, stream: str, batch_id: int) -> DataFrame:
     return df.withColumns({"stream_id": F.lit(stream), "batch_id": F.lit(int(batch_id)).cast("long")})
 
 
-def first_deliveries(batch: DataFrame, batch_id: int, keys: str) -> DataFrame:
+def first_deliveries(batch: DataFrame, batch_id: int, keys: str, counted: DataFrame | None = None) -> DataFrame:
     """Messages of a micro-batch that no other batch has accepted, one row for each.
 
     Accepted keys are a table partitioned by arrival date. Copies of a message carry the same broker time, so only the
-    dates in the batch are read. A replayed batch ignores the keys it stored itself.
+    dates in the batch are read. A replayed batch ignores the keys it stored itself. With ``counted``, only keys of the
+    batches listed there count as accepted.
     """
     spark, stream = batch.sparkSession, stream_id(batch)
     distinct = batch.dropDuplicates(list(MESSAGE_KEY))
@@ -36,6 +37,8 @@ def first_deliveries(batch: DataFrame, batch_id: int, keys: str) -> DataFrame:
     days = [r[0] for r in batch.select(utc_date(F.col("broker_ts"))).distinct().collect()]
     known = spark.read.schema(_KEY_TABLE).parquet(keys).where(F.col("day").isin(days))
     others = known.where((F.col("stream_id") != stream) | (F.col("batch_id") != batch_id))
+    if counted is not None:
+        others = others.join(counted, list(BATCH_KEY), "left_semi")
     return distinct.join(others.select(*MESSAGE_KEY), list(MESSAGE_KEY), "left_anti").select(*batch.columns)
 
 

@@ -9,7 +9,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("trip_records", "weather_docs", "zone_lookup", "landing_log", "ride_messages")
+TABLES = ("trip_records", "weather_docs", "zone_lookup", "landing_log", "ride_messages", "run_deliveries")
 
 
 def data_folder(scale: str) -> str:
