@@ -32,9 +32,10 @@ from ridelake.sources.schemas import (
 _CORRUPT = "_corrupt_record"
 #: The optional fields as text, plus the parser's record of text that is not a JSON object.
 PAYLOAD_AS_TEXT = T.StructType(
-    [T.StructField(f, T.StringType()) for f in OPTIONAL_EVENT_FIELDS] + [T.StructField(_CORRUPT, T.StringType())]
+    [T.StructField(f, T.StringType()) for f in ("taxi_id", *OPTIONAL_EVENT_FIELDS)] + [T.StructField(_CORRUPT, T.StringType())]
 )
-PAYLOAD_TYPED = EVENT_FIELDS
+#: Every required field as a number; whole ones such as ``42.0`` may be written with a fraction.
+PAYLOAD_TYPED = T.StructType([T.StructField(f.name, T.DoubleType()) for f in EVENT_FIELDS.fields])
 #: Parse by the JSON standard, which has no single quotes and no NaN.
 STRICT = {"columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -46,10 +47,13 @@ ANOMALY_THRESHOLD = 55.0
 
 def _typed_value(name: str, dtype: T.DataType) -> Column:
     c = F.col(f"_typed.{name}")
+    # A quoted "NaN" or "Infinity" is read as a float by the parser; it is not a number here.
+    number = F.when(finite(c), c)
     if isinstance(dtype, T.DoubleType):
-        # A quoted "NaN" or "Infinity" is read as a float by the parser; it is not a number here.
-        return F.when(finite(c), c)
-    return c
+        return number
+    if isinstance(dtype, T.LongType):  # a double does not hold every long; the text does
+        number = F.when(number.isNotNull(), F.col(f"_text.{name}").try_cast("decimal(38,6)"))
+    return F.when(number == F.floor(number), number.try_cast(dtype))
 
 
 def is_json_object(text: Column) -> Column:
@@ -58,18 +62,47 @@ def is_json_object(text: Column) -> Column:
     return F.coalesce(alone & text.rlike(r"\A\s*\{"), F.lit(False))
 
 
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+#: Objects and arrays inside a payload are skipped down to this depth; below it, a number has the characters the parser gives it.
+_DEPTH = 8
+
+
+def _member(name: str) -> str:
+    """Pattern of the text or number of a payload's own last member of this name, not of one inside a nested value."""
+    nested = r'[{\[](?:[^"{}\[\]]++|' + _STRING + r')*+[}\]]'
+    for _ in range(_DEPTH - 1):
+        nested = r'[{\[](?:[^"{}\[\]]++|' + _STRING + "|" + nested + r')*+[}\]]'
+    before = rf'(?:\s*+{_STRING}\s*+:\s*+(?:{_STRING}|{nested}|[^\s,"{{}}\[\]]++)\s*+,){{0,500}}'
+    return rf'(?s)\A\s*+\{{{before}\s*+"{name}"\s*+:\s*+("|-?[0-9][0-9.eE+-]*+)'
+
+
 def _as_sent(field: str) -> Column:
     """The text of a field; a number keeps the characters it has in the message, such as ``1.50`` or ``1e2``."""
     text = F.col(f"_text.{field}")
-    digits = F.regexp_extract("value", rf'"{field}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
-    return F.when(digits.try_cast("double") == text.try_cast("double"), digits).otherwise(text)
+    digits = F.regexp_extract("value", _member(field), 1)
+    # The parser changes only the characters of fractions, exponents and -0.
+    changed = (text.rlike("[.eE]") | (text == "0")) & text.try_cast("double").isNotNull()
+    return F.when(~changed | digits.isin("", '"'), text).otherwise(digits)
+
+
+def optional_fields_as_sent(messages: DataFrame) -> DataFrame:
+    """The optional fields of each distinct message as text, with ``malformed`` for values that are not one JSON object.
+
+    A string gives its characters, a number the characters it has in the message, and anything else null. Of members with
+    the same name the last counts; members of nested objects don't.
+    """
+    parsed = messages.select(*MESSAGE_KEY, "value", F.inline(F.array(F.struct(F.from_json("value", PAYLOAD_AS_TEXT, STRICT).alias("_text")))))
+    ok = is_json_object(F.col("value")) & F.col("_text").isNotNull() & F.col(f"_text.{_CORRUPT}").isNull()
+    sent = {f: F.regexp_extract("value", _member(f), 1) for f in OPTIONAL_EVENT_FIELDS}
+    fields = [F.when(ok & (sent[f] == '"'), F.col(f"_text.{f}")).when(ok & (sent[f] != ""), sent[f]).alias(f) for f in OPTIONAL_EVENT_FIELDS]
+    return one_per_message(parsed.select(*MESSAGE_KEY, (~ok).alias("malformed"), *fields))
 
 
 def decode_events(messages: DataFrame, keep_value: bool = False) -> DataFrame:
     """Typed event rows from raw messages, one per message row (copies not removed).
 
     Adds the required fields in their types (null when absent, null, quoted or of another
-    kind), ``event_time`` (the instant of ``timestamp``), the optional fields as text (a
+    kind; a whole number may have a fraction of 0), ``event_time`` (the instant of ``timestamp``), the optional fields as text (a
     string as is, a number as its JSON text), ``malformed`` (the value is not a JSON
     object) and ``servable`` (well formed with every required field present). Unknown
     fields are ignored.

@@ -18,6 +18,11 @@ def decode_ride_events(spark: SparkSession, folder: str) -> DataFrame:
     return ev.decode_ride_events(Inputs(spark, folder).messages())
 
 
+def decode_ride_events_sql(spark: SparkSession, folder: str) -> DataFrame:
+    """The optional fields of each message as text, numbers with the characters they were sent with."""
+    return ev.optional_fields_as_sent(Inputs(spark, folder).messages())
+
+
 def ride_event_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Messages that cannot be served, with the reason."""
     return ev.ride_event_rejects(Inputs(spark, folder).messages())
@@ -160,27 +165,27 @@ SELECT CAST(to_timestamp(floor("timestamp" / 86400) * 86400) AT TIME ZONE 'UTC'
 FROM served GROUP BY 1"""
 
 _NUM = "('UBIGINT', 'BIGINT', 'DOUBLE')"
-_INT = "('UBIGINT', 'BIGINT')"
 
 
-def _typed_field(name: str, kinds: str, sql_type: str) -> str:
+def _typed_field(name: str, sql_type: str) -> str:
+    number = f"TRY_CAST(json_extract(doc, '$.{name}') AS DOUBLE)"
     return (
-        f"CASE WHEN json_type(doc, '$.{name}') IN {kinds} "
+        f"CASE WHEN json_type(doc, '$.{name}') IN {_NUM} {'' if sql_type == 'DOUBLE' else f'AND {number} = floor({number}) '}"
         f"THEN TRY_CAST(json_extract(doc, '$.{name}') AS {sql_type}) END"
     )
 
 
 DECODE_RIDE_EVENTS_SQL = _P.with_ctes(_P.SERVED_EVENTS) + f"""
 SELECT msg_partition, msg_offset, timezone('UTC', broker_ts) AS broker_ts,
-  {_typed_field('taxi_id', _INT, 'BIGINT')} AS taxi_id,
-  {_typed_field('pickup_lat', _NUM, 'DOUBLE')} AS pickup_lat,
-  {_typed_field('pickup_lon', _NUM, 'DOUBLE')} AS pickup_lon,
-  {_typed_field('dropoff_lat', _NUM, 'DOUBLE')} AS dropoff_lat,
-  {_typed_field('dropoff_lon', _NUM, 'DOUBLE')} AS dropoff_lon,
-  {_typed_field('speed', _INT, 'INTEGER')} AS speed,
-  {_typed_field('fare', _NUM, 'DOUBLE')} AS fare,
-  {_typed_field('timestamp', _NUM, 'DOUBLE')} AS "timestamp",
-  make_timestamp(CAST(floor({_typed_field('timestamp', _NUM, 'DOUBLE')} * 1000000) AS BIGINT)) AS event_time,
+  {_typed_field('taxi_id', 'BIGINT')} AS taxi_id,
+  {_typed_field('pickup_lat', 'DOUBLE')} AS pickup_lat,
+  {_typed_field('pickup_lon', 'DOUBLE')} AS pickup_lon,
+  {_typed_field('dropoff_lat', 'DOUBLE')} AS dropoff_lat,
+  {_typed_field('dropoff_lon', 'DOUBLE')} AS dropoff_lon,
+  {_typed_field('speed', 'INTEGER')} AS speed,
+  {_typed_field('fare', 'DOUBLE')} AS fare,
+  {_typed_field('timestamp', 'DOUBLE')} AS "timestamp",
+  make_timestamp(CAST(floor({_typed_field('timestamp', 'DOUBLE')} * 1000000) AS BIGINT)) AS event_time,
   json_extract_string(doc, '$.total_amount') AS total_amount,
   json_extract_string(doc, '$.trip_distance') AS trip_distance,
   json_extract_string(doc, '$.passenger_count') AS passenger_count,

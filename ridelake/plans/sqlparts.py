@@ -144,7 +144,7 @@ pairs AS (
 )"""
 
 # Served ride events: well-formed JSON objects whose eight required fields are JSON
-# numbers (integers for taxi_id and speed), one per (topic, partition, offset).
+# numbers (whole ones for taxi_id and speed), one per (topic, partition, offset).
 SERVED_EVENTS = """
 messages AS (SELECT DISTINCT * FROM ride_messages),
 typed AS (
@@ -168,8 +168,10 @@ served AS (
          json_extract_string(doc, '$.pickup_borough') AS pickup_borough,
          json_extract_string(doc, '$.payment_type') AS payment_type
   FROM docs
-  WHERE json_type(doc, '$.taxi_id') IN ('UBIGINT', 'BIGINT')
-    AND json_type(doc, '$.speed') IN ('UBIGINT', 'BIGINT')
+  WHERE json_type(doc, '$.taxi_id') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+    AND CAST(json_extract(doc, '$.taxi_id') AS DOUBLE) = floor(CAST(json_extract(doc, '$.taxi_id') AS DOUBLE))
+    AND json_type(doc, '$.speed') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+    AND CAST(json_extract(doc, '$.speed') AS DOUBLE) = floor(CAST(json_extract(doc, '$.speed') AS DOUBLE))
     AND json_type(doc, '$.pickup_lat') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
     AND json_type(doc, '$.pickup_lon') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
     AND json_type(doc, '$.dropoff_lat') IN ('UBIGINT', 'BIGINT', 'DOUBLE')

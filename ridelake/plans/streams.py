@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from ridelake.plans import sqlparts
 from ridelake.plans.inputs import MESSAGES
 from ridelake.plans.storage import Lake, lake_for
+from ridelake.sources.tables import table_path
 from ridelake.streaming import aggregates as agg
 from ridelake.streaming.fleet_status import read_fleet_status, start_fleet_status
 from ridelake.streaming.ride_stream import StreamSinks, read_serving, start_ride_stream
-from ridelake.streaming.source import read_message_files
+from ridelake.streaming.source import read_stored_messages
 
 
 #: Files of stored messages in one micro-batch, so that a long history is read in many.
@@ -34,7 +35,7 @@ def stream_sinks(lake: Lake) -> StreamSinks:
 
 
 def _stored_messages(spark: SparkSession, folder: str) -> DataFrame:
-    return read_message_files(spark, folder, f"{MESSAGES}.parquet", FILES_PER_BATCH)
+    return read_stored_messages(spark, table_path(folder, MESSAGES), FILES_PER_BATCH)
 
 
 def ride_stream_job(spark: SparkSession, folder: str, lake_root: str | None = None, messages: DataFrame | None = None) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ridelake.functions.numbers import read_decimal
 from ridelake.operators import events as ev
 from ridelake.sources.sinks import write_partitions
-from ridelake.streaming.first_deliveries import BATCH_KEY, accept, first_deliveries, stream_id, tagged
+from ridelake.streaming.first_deliveries import BATCH_KEY, accept, first_deliveries, prepare, stream_id, tagged
 from ridelake.streaming.source import start
 
 @dataclass(frozen=True)
@@ -100,6 +100,7 @@ def start_aggregate(
         finally:
             fresh.unpersist()
 
+    prepare(messages.sparkSession, f"{path}/parts")
     return start(messages, write, checkpoint, available_now, processing_time)
 
 

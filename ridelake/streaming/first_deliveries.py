@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.functions.time import utc_date
@@ -24,6 +24,12 @@ def tagged(df: DataFrame, stream: str, batch_id: int) -> DataFrame:
     return df.withColumns({"stream_id": F.lit(stream), "batch_id": F.lit(int(batch_id)).cast("long")})
 
 
+def prepare(spark: SparkSession, *tables: str) -> None:
+    """Create the tables of a stream that do not exist, so that they can be read before the first batch."""
+    for path in tables:
+        write_partitions(tagged(spark.range(0), "", 0), path, list(BATCH_KEY))
+
+
 def first_deliveries(batch: DataFrame, batch_id: int, keys: str, counted: DataFrame | None = None) -> DataFrame:
     """Messages of a micro-batch that no other batch has accepted, one row for each.
 

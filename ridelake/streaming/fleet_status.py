@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ridelake.operators import events as ev
 from ridelake.sources.sinks import write_parquet, write_partitions
-from ridelake.streaming.first_deliveries import BATCH_KEY, accept, first_deliveries, stream_id, tagged
+from ridelake.streaming.first_deliveries import BATCH_KEY, accept, first_deliveries, prepare, stream_id, tagged
 from ridelake.streaming.source import start
 
 #: Folders that versions of the table take turns in; a reader has as many batches less one to finish.
@@ -45,15 +45,10 @@ def start_fleet_status(messages: DataFrame, path: str, checkpoint: str, availabl
         finally:
             fresh.unpersist()
 
-    prepare_fleet_status(messages.sparkSession, path)
+    prepare(messages.sparkSession, f"{path}/log")
     return start(messages, write, checkpoint, available_now, processing_time)
 
 
-def prepare_fleet_status(spark: SparkSession, path: str) -> None:
-    """Create the log at ``path``, so that a table no batch has written yet can be read."""
-    write_partitions(spark.createDataFrame([], _LOG), f"{path}/log", list(BATCH_KEY))
-
-
 def _log(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(_LOG).parquet(f"{path}/log")
 

@@ -26,7 +26,7 @@ from ridelake.functions.time import utc_date
 from ridelake.operators import events as ev
 from ridelake.sources.schemas import MESSAGE_SCHEMA
 from ridelake.sources.sinks import write_partitions
-from ridelake.streaming.first_deliveries import BATCH_KEY, accept, first_deliveries, stream_id, tagged
+from ridelake.streaming.first_deliveries import BATCH_KEY, accept, first_deliveries, prepare, stream_id, tagged
 from ridelake.streaming.source import start
 
 
@@ -91,6 +91,7 @@ def start_ride_stream(
     With ``available_now`` the query processes what is there and stops; otherwise it runs
     continuously with the given trigger interval.
     """
+    prepare(messages.sparkSession, sinks.archive, sinks.serving, sinks.rejects)
     return start(messages, fan_out(sinks), sinks.checkpoint, available_now, processing_time)
 
 

@@ -23,6 +23,14 @@ def read_message_files(
     return reader.parquet(folder)
 
 
+def read_stored_messages(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stored message table, read as a stream: a folder of Parquet files or a single one."""
+    parent, _, name = path.rstrip("/").rpartition("/")
+    files = spark.read.schema(MESSAGE_SCHEMA).parquet(path).inputFiles()
+    single = len(files) == 1 and files[0].rpartition("/")[2] == name
+    return read_message_files(spark, parent if single else path, name if single else "*.parquet", max_files_per_trigger)
+
+
 def read_kafka(
     spark: SparkSession,
     bootstrap_servers: str,

@@ -201,3 +201,30 @@ def test_full_ranking_matches_a_sort_on_real_messages(spark, medium):
     rows = [(r.timestamp, r.msg_partition, r.msg_offset) for r in served.select("timestamp", "msg_partition", "msg_offset").collect()]
     expect = sorted(rows, key=lambda t: (-t[0], t[1], t[2]))
     assert sorted(ranked) == [(i + 1, p, o) for i, (_, p, o) in enumerate(expect)]
+
+
+def test_members_of_nested_values_do_not_count(spark):
+    plain = event(total_amount=3)
+    values = [
+        plain[:-1] + ', "x": {"payment_type": 1, "a": [{"b": "}"}]}, "payment_type": "1.0"}',
+        plain[:-1] + ', "payment_type": 1.50, "x": {"payment_type": 1.5}}',
+        plain[:-1] + ', "payment_type": 7, "payment_type" : 1e2, "trip_distance": -0, "note": "\\"payment_type\\": 2.0,"}',
+        plain[:-1] + ', "payment_type": {"payment_type": 2.0}, "pickup_borough": true, "trip_distance": " 1.0 "}',
+        plain + " x",
+        None,
+    ]
+    sent = ev.optional_fields_as_sent(messages(spark, values)).orderBy("msg_offset").collect()
+    assert [(r.malformed, r.payment_type, r.trip_distance, r.pickup_borough) for r in sent] == [
+        (False, "1.0", None, None), (False, "1.50", None, None), (False, "1e2", "-0", None), (False, None, " 1.0 ", None), (True, None, None, None), (True, None, None, None),
+    ]
+    decoded = ev.decode_events(messages(spark, values)).orderBy("msg_offset").collect()
+    assert [r.payment_type for r in decoded[:3]] == ["1.0", "1.50", "1e2"] and decoded[2].trip_distance == "-0"
+
+
+def test_whole_numbers_may_have_a_fraction_of_zero(spark):
+    big = 2**62 + 1
+    values = [event(speed=42.0), event(speed=42.5), event(speed="42"), event(taxi_id=big), event(taxi_id=7.0), event(taxi_id=7.5), event(speed=1e12), event(taxi_id="7")]
+    rows = ev.decode_events(messages(spark, values)).orderBy("msg_offset").collect()
+    assert [(r.taxi_id, r.speed, r.servable) for r in rows] == [
+        (1234, 42, True), (1234, None, False), (1234, None, False), (big, 30, True), (7, 30, True), (None, 30, False), (1234, None, False), (None, 30, False),
+    ]
