@@ -7,21 +7,24 @@ the position of the shared token, then compared exactly.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ridelake.llm.components import components
 from ridelake.llm.session import fixed, join_checked
-from ridelake.llm.set_links import COUNTERS, count_rows, counter_of, prefix_size, shared_buckets, similar_links, total_counts
+from ridelake.llm.set_links import COUNTERS, close_pairs, count_rows, counter_of, parity_bits, prefix_size, shared_buckets, similar_links, total_counts, verified
 from ridelake.llm.words import group_keys, hash_words, runs, slices, text_bytes
 
 WORDS = 5
 SIMILARITY = 0.8
+#: Lines of a bucket up to which they are compared in pairs.
+PAIRED_LINES = 32
 
 
 def line_runs(column: pa.Array, short: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -63,37 +66,55 @@ def _line_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([*absent, *counted.columns], ["id", "line", "key", "n"])
 
 
+def rare_order(group: np.ndarray, token: np.ndarray, rank: np.ndarray) -> np.ndarray:
+    """Order of the tokens of each group from rare to common, given the rank of each counter.
+
+    Tokens come ordered by group and token. Of those with one counter the upper 28 of 44 bits decide, then their order.
+    """
+    key = rank[counter_of(token)] << np.uint64(28) | token >> np.uint64(16)
+    out = [np.zeros(0, np.int64)]
+    for low in range(0, int(group[-1]) + 1 if len(group) else 0, 1 << 20):
+        a, b = np.searchsorted(group, (low, low + (1 << 20)))
+        out.append(np.argsort((group[a:b] - low).astype(np.uint64) << np.uint64(44) | key[a:b], kind="stable") + a)
+    return np.concatenate(out)
+
+
 def _rare_tokens(batches: Iterator[pa.RecordBatch], counts: np.ndarray, similarity: float) -> Iterator[pa.RecordBatch]:
-    """The rarest tokens of each distinct line, with the line's number of tokens and the token's place.
+    """The rarest tokens of each distinct line, with the line's number of tokens, the token's place and the line's parity bits.
 
     Lines of fewer than five words share their token only with equal lines, which their key already brings together.
     """
+    rank = np.argsort(np.argsort(counts, kind="stable")).astype(np.uint64)
     for batch in batches:
         for part in slices(batch.column("text")):
             row, _, group, token = line_runs(part, short=False)
-            key = group_keys(len(row), group, token)
-            _, once = np.unique(key, return_index=True)
-            order = np.lexsort((token, counts[counter_of(token)], group))
+            key, bits = group_keys(len(row), group, token), parity_bits(group, token)
+            once = np.zeros(len(row), bool)
+            once[np.unique(key, return_index=True)[1]] = True
             starts = np.searchsorted(group, np.arange(len(row) + 1))
             size = np.diff(starts)
             place = np.arange(len(token)) - starts[group]
-            shown = (place < prefix_size(size, similarity)[group]) & np.isin(np.arange(len(row)), once)[group]
-            of = group[shown]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(token[order][shown].view(np.int64)), pa.array(key[of]), pa.array(size[of].astype(np.int32)), pa.array(place[shown].astype(np.int32))],
-                ["bucket", "id", "size", "pos"],
-            )
+            at = np.flatnonzero((place < prefix_size(size, similarity)[group]) & once[group])
+            of = group[at]
+            columns = [token[rare_order(group, token, rank)[at]].view(np.int64), key[of], size[of].astype(np.int32), place[at].astype(np.int32), bits[of]]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["bucket", "id", "size", "pos", "bits"])
 
 
 @F.arrow_udf(T.ArrayType(T.BinaryType()))
 def runs_of_lines(column: pa.Array, wanted: pa.Array) -> pa.Array:
     """Token sets of the wanted lines of each text, in the order asked for."""
-    out = []
-    for i, numbers in enumerate(wanted.to_pylist()):
-        _, number, group, token = line_runs(column.slice(i, 1))
-        at = np.searchsorted(group, np.arange(len(number) + 1))
-        found = {int(n): token[a:b].tobytes() for n, a, b in zip(number, at, at[1:])}
-        out.append([found.get(n, b"") for n in numbers])
+    out, done = [], 0
+    for part in slices(column):
+        row, number, group, token = line_runs(part)
+        place = row.astype(np.int64) << 32 | number
+        numbers = wanted.slice(done, len(part))
+        asked = pc.list_parent_indices(numbers).to_numpy().astype(np.int64) << 32 | numbers.flatten().to_numpy()
+        at = np.minimum(np.searchsorted(place, asked), len(place) - 1)
+        starts = np.searchsorted(group, np.arange(len(row) + 1)).tolist()
+        found = [token[starts[i] : starts[i + 1]].tobytes() for i in at.tolist()]
+        ends = np.cumsum(pc.list_value_length(numbers).to_numpy()).tolist()
+        out += [found[a:b] for a, b in zip([0, *ends], ends)]
+        done += len(part)
     return pa.array(out, pa.list_(pa.binary()))
 
 
@@ -126,10 +147,9 @@ def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "tex
     lines = seen.where("line is not null")
     firsts = lines.groupBy("key").agg(F.min(F.struct("id", "line")).alias("first"), F.count("*").alias("n"))
 
-    tokens = plain.select("text").mapInArrow(lambda batches: _rare_tokens(batches, counts, similarity), "bucket long, id long, size int, pos int")
-    buckets = fixed(shared_buckets(tokens))
-    sets = _sets_of(buckets.select(F.col("id").alias("key")).distinct(), firsts, plain)
-    roots = components(similar_links(buckets, sets, similarity)).withColumnRenamed("id", "key")
+    tokens = plain.select("text").mapInArrow(lambda batches: _rare_tokens(batches, counts, similarity), "bucket long, id long, size int, pos int, bits long")
+    links = _links(fixed(shared_buckets(tokens)), lambda keys: _sets_of(keys, firsts, plain), similarity)
+    roots = components(links).withColumnRenamed("id", "key")
 
     classes = firsts.join(roots, "key", "left").select("key", "first", "n", F.coalesce("root", "key").alias("root"))
     stays = classes.groupBy("root").agg(F.min("first").alias("stays"), F.sum("n").alias("n")).where("n > 1")
@@ -143,6 +163,19 @@ def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "tex
     return joined.withColumns({text: new, "n_lines_removed": count}).select(*docs.columns, *(["n_lines_removed"] if "n_lines_removed" not in docs.columns else []))
 
 
+def _links(buckets: DataFrame, sets_of: Callable[[DataFrame], DataFrame], similarity: float) -> DataFrame:
+    """Links that connect all similar lines. Buckets of few lines are compared in pairs, others through their hubs.
+
+    Only lines that the filters leave in a pair, and those of large buckets, have their tokens read and compared.
+    """
+    large = fixed(buckets.groupBy("bucket").agg(F.count("*").alias("n")).where(F.col("n") > PAIRED_LINES).select("bucket"))
+    pairs = fixed(close_pairs(join_checked(buckets, large, "bucket", "left_anti"), similarity))
+    crowded = fixed(join_checked(buckets, large, "bucket", "left_semi").drop("bits"))
+    keys = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).union(crowded.select("id")).distinct()
+    sets = sets_of(keys)
+    return similar_links(crowded, sets, similarity).union(verified(pairs, sets, similarity))
+
+
 def _sets_of(keys: DataFrame, firsts: DataFrame, plain: DataFrame) -> DataFrame:
     """The token sets of the given lines, each read from the first document that has it."""
     wanted = firsts.join(keys, "key").groupBy("first.id").agg(F.collect_list(F.struct("first.line", "key")).alias("w"))

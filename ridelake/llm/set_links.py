@@ -91,10 +91,35 @@ def element_counts(sets: DataFrame) -> np.ndarray:
 
 
 def shared_buckets(members: DataFrame) -> DataFrame:
-    """Rows of ``bucket``, ``id``, ``size``, ``pos`` whose bucket holds more than one id, each id once."""
+    """Rows of ``bucket``, ``id`` and other columns whose bucket holds more than one id, each id once in a bucket.
+
+    The search for shared buckets looks at all columns, none of which is null, so it needs the same rows as the join
+    with its result, and one shuffle serves both.
+    """
     dealt = members.repartition("bucket")
-    shared = dealt.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("bucket")
-    return dealt.join(shared.hint("shuffle_hash"), "bucket").groupBy("bucket", "id").agg(F.min("size").alias("size"), F.min("pos").alias("pos"))
+    others = [F.min(c).alias(c) for c in members.columns if c not in ("bucket", "id")]
+    shared = dealt.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high"), *others).dropna().where("low < high").select("bucket")
+    return dealt.join(shared.hint("shuffle_hash"), "bucket").groupBy("bucket", "id").agg(*others)
+
+
+def parity_bits(group: np.ndarray, element: np.ndarray) -> np.ndarray:
+    """64 bits for each group of elements: a bit is set if an odd number of elements fall on it.
+
+    Two sets whose bits differ in ``n`` places differ in ``n`` elements at least.
+    """
+    if not len(group):
+        return np.zeros(0, np.int64)
+    bit = np.uint64(1) << (mix(element + np.uint64(1)) >> np.uint64(58))
+    return np.bitwise_xor.reduceat(bit, np.flatnonzero(np.diff(group, prepend=-1))).view(np.int64)
+
+
+def close_pairs(buckets: DataFrame, similarity: float) -> DataFrame:
+    """Pairs ``a``, ``b`` of each bucket that length, position and ``bits`` do not rule out; for buckets of few sets."""
+    hubs = buckets.select("bucket", *[F.col(c).alias(f"hub_{c}") for c in ("id", "size", "pos", "bits")])
+    differ = F.bit_count(F.col("bits").bitwiseXOR(F.col("hub_bits")))
+    few = differ <= F.lit((1 - similarity) / (1 + similarity)) * (F.col("size") + F.col("hub_size")) + 1e-9
+    pairs = buckets.join(hubs, "bucket").where("id < hub_id").where(few & _may_match(similarity))
+    return pairs.select(F.col("id").alias("a"), F.col("hub_id").alias("b")).distinct()
 
 
 def _may_match(similarity: float) -> Column:
@@ -103,7 +128,7 @@ def _may_match(similarity: float) -> Column:
     return F.least(F.col("size") - F.col("pos"), F.col("hub_size") - F.col("hub_pos")) >= needed
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+def verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """The pairs ``a``, ``b`` that are similar enough."""
     left = pairs.join(sets.select(F.col("id").alias("a"), F.col("runs").alias("x")), "a")
     both = left.join(sets.select(F.col("id").alias("b"), F.col("runs").alias("y")), "b")
@@ -136,7 +161,7 @@ def hub_links(buckets: DataFrame, sets: DataFrame, similarity: float) -> tuple[D
         hubs = fixed(hubs.selectExpr("bucket", "h.free.id hub", "h.free.size hub_size", "h.free.pos hub_pos", "h.root hub_root"))
         met = state.join(hubs, "bucket")
         pairs = met.where(F.col("root") != F.col("hub_root")).where(_may_match(similarity)).selectExpr("hub a", "id b").distinct()
-        found = _verified(pairs, sets, similarity)
+        found = verified(pairs, sets, similarity)
         links = fixed(found if links is None else links.union(found))
         roots = components(links).withColumnRenamed("root", "joined")
         state = fixed(
@@ -164,4 +189,4 @@ def similar_links(buckets: DataFrame, sets: DataFrame, similarity: float) -> Dat
     hubs = shorter.select("bucket", F.col("id").alias("hub"), F.col("size").alias("hub_size"), F.col("pos").alias("hub_pos"), F.col("root").alias("hub_root"))
     ordered = "hub_size < size or (hub_size = size and hub < id)"
     pairs = members.join(hubs, "bucket").where("root <> hub_root").where(ordered).where(_may_match(similarity))
-    return fixed(links.union(_verified(pairs.selectExpr("id a", "hub b").distinct(), apart, similarity)))
+    return fixed(links.union(verified(pairs.selectExpr("id a", "hub b").distinct(), apart, similarity)))
