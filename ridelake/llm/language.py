@@ -96,16 +96,15 @@ def fit_languages(labelled: DataFrame, docs_per_language: int = DOCS_PER_LANGUAG
 
     Rows without text or label are ignored. Of each language, about ``docs_per_language``
     documents are used, chosen by a hash of their text; that bound is the only sampling. Trigrams are counted
-    on the executors, and the driver gets at most ``BUCKETS`` counts for each language.
+    on the executors, and the driver gets at most ``BUCKETS`` counts for each language. A model learned from no documents
+    finds every text ``und``.
     """
     labelled = labelled.select("text", "lang").where("text is not null and lang is not null")
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
-    if not sizes:
-        raise ValueError("no labelled documents to learn languages from")
-    languages = tuple(sorted(sizes))
+    languages = tuple(sorted(sizes)) or (UNDETERMINED,)
     share = F.lit(0.0)
     for name in languages:
-        share = F.when(F.col("lang") == name, min(1.0, docs_per_language / sizes[name])).otherwise(share)
+        share = F.when(F.col("lang") == name, min(1.0, docs_per_language / sizes.get(name, 1))).otherwise(share)
     sample = fixed(labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,7 +137,7 @@ def fit_languages(labelled: DataFrame, docs_per_language: int = DOCS_PER_LANGUAG
     weights = np.zeros(codes.shape[1])
     for r in hits:
         weights[r["bit"]] = max(r["rate"] - 0.5, 0.01)
-    return LanguageModel(languages, codes, log_odds, weights / weights.sum() * len(weights))
+    return LanguageModel(languages, codes, log_odds, weights / max(weights.sum(), 1e-9) * len(weights))
 
 
 def decode(model: LanguageModel, margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -165,7 +164,7 @@ def language_of(model: LanguageModel, text: Column) -> Column:
         for i in np.flatnonzero(~ascii_letter):
             ascii_letter[i] = any(map(str.isalpha, column[int(i)].as_py() or ""))
         names = np.where(ascii_letter, np.array(model.languages, object)[best], UNDETERMINED)
-        score = np.where(ascii_letter, score, 0.0)
+        score = np.where(names != UNDETERMINED, score, 0.0)
         return pa.StructArray.from_arrays(
             [pa.array(names, pa.string()), pa.array(score), pa.array(ascii_letter & (score < AMBIGUOUS_BELOW))],
             ["lang", "score", "ambiguous"],

@@ -145,18 +145,19 @@ def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "tex
     seen = fixed(plain.mapInArrow(_line_rows, schema))
     counts = total_counts(seen.where("line is null").select(F.col("key").alias("counter"), "n"))
     lines = seen.where("line is not null")
-    firsts = lines.groupBy("key").agg(F.min(F.struct("id", "line")).alias("first"), F.count("*").alias("n"))
+    firsts = fixed(lines.groupBy("key").agg(F.min(F.struct("id", "line")).alias("first"), F.count("*").alias("n")))
 
     tokens = plain.select("text").mapInArrow(lambda batches: _rare_tokens(batches, counts, similarity), "bucket long, id long, size int, pos int, bits long")
     links = _links(fixed(shared_buckets(tokens)), lambda keys: _sets_of(keys, firsts, plain), similarity)
     roots = components(links).withColumnRenamed("id", "key")
 
-    classes = firsts.join(roots, "key", "left").select("key", "first", "n", F.coalesce("root", "key").alias("root"))
+    alone = join_checked(firsts.where("n > 1"), roots, "key", "left_anti").withColumn("root", F.col("key"))
+    classes = join_checked(firsts, roots, "key").unionByName(alone)
     stays = classes.groupBy("root").agg(F.min("first").alias("stays"), F.sum("n").alias("n")).where("n > 1")
     repeated = fixed(classes.select("key", "root").join(stays, "root").select("key", "stays"))
     later = join_checked(lines, repeated, "key").where(F.struct("id", "line") != F.col("stays"))
     removed = fixed(later.groupBy(F.col("id").alias(key)).agg(F.collect_set("line").alias("_removed")))
-    joined = join_checked(docs, removed, key, "left", rows=50_000)
+    joined = join_checked(docs, removed, key, "left", values="_removed")
     changed = F.when(F.col("_removed").isNotNull(), F.col(text))
     new = F.when(F.col("_removed").isNull(), F.col(text)).otherwise(without_lines(changed, F.col("_removed")))
     count = F.when(F.col("_removed").isNull(), 0).otherwise(F.size("_removed"))
@@ -179,6 +180,6 @@ def _links(buckets: DataFrame, sets_of: Callable[[DataFrame], DataFrame], simila
 def _sets_of(keys: DataFrame, firsts: DataFrame, plain: DataFrame) -> DataFrame:
     """The token sets of the given lines, each read from the first document that has it."""
     wanted = firsts.join(keys, "key").groupBy("first.id").agg(F.collect_list(F.struct("first.line", "key")).alias("w"))
-    texts = join_checked(plain, fixed(wanted), "id", rows=50_000).dropDuplicates(["id"])
+    texts = join_checked(plain, fixed(wanted), "id", values="w")
     read = texts.select("w", runs_of_lines("text", "w.line").alias("runs"))
-    return fixed(read.select(F.explode(F.arrays_zip(F.col("w.key").alias("id"), "runs")).alias("x")).select("x.id", "x.runs"))
+    return fixed(read.select(F.explode(F.arrays_zip(F.col("w.key").alias("id"), "runs")).alias("x")).select("x.id", "x.runs").dropDuplicates(["id"]))

@@ -99,13 +99,15 @@ def fit_quality(labelled: DataFrame, label: str = "quality", documents: int = LA
     """Fit on ``text`` and ``label`` (0 or 1); null labels are ignored, a null text counts as empty.
 
     About ``documents`` rows are used, chosen by a hash of the text. A fifth of them sets the temperature only.
+    A model learned from no documents gives every text 0.5.
     """
     labelled = labelled.where(F.col(label).isNotNull()).select("text", F.col(label).cast("double").alias("label"))
     share = min(1.0, documents / max(labelled.count(), 1))
     chosen = labelled.where(F.pmod(F.xxhash64(F.coalesce("text", F.lit(""))), F.lit(1_000_000)) < share * 1_000_000)
     table = chosen.select(apart(F.col("text")).alias("text"), "label").orderBy(F.xxhash64("text"), "label").toArrow().combine_chunks()
     if not table.num_rows:
-        raise ValueError("no labelled documents to learn quality from")
+        values = 2 * DIMENSIONS + 2
+        return QualityModel(np.zeros((VECTORS, DIMENSIONS), np.float32), np.zeros(values), np.ones(values), np.zeros((values + 1, HIDDEN)), np.zeros(HIDDEN + 1), 1.0)
     text, wanted = table["text"].combine_chunks(), table["label"].to_numpy()
     vectors = word_vectors(text)
     pooled = pool(text, vectors)

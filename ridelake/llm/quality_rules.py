@@ -112,7 +112,7 @@ def _all(conditions: Rule) -> Column:
 def learn_rules(labelled: DataFrame, label: str = "quality") -> list[Rule]:
     """Rules for documents labelled 0, from ``STATISTICS`` of labelled documents; null labels are ignored.
 
-    All labelled rows count. Every step is one aggregation, of which the driver gets two counts for each threshold.
+    All labelled rows count; without a document labelled 0 there are no rules. Every step is one aggregation, of which the driver gets two counts for each threshold.
     """
     rows = labelled.where(F.col(label).isNotNull()).select(*STATISTICS, (F.col(label) == 0).alias("poor"))
     rows = fixed(rows.withColumn("unseen", F.pmod(F.xxhash64(*STATISTICS), F.lit(3)) == 0))
@@ -121,7 +121,7 @@ def learn_rules(labelled: DataFrame, label: str = "quality") -> list[Rule]:
     thresholds = {s: sorted(set(quantiles[s] or [])) for s in STATISTICS}
     poor = rows.where("poor").count()
     rules: list[Rule] = []
-    while len(rules) < MOST_RULES:
+    while poor and len(rules) < MOST_RULES:
         left = rows
         for rule in rules:
             left = left.where(~_all(rule))

@@ -9,6 +9,8 @@ from ridelake.plans.storage import new_run_folder
 
 #: Rows up to which a table of keys and a few numbers is sent whole to every executor, some 20 MB.
 BROADCAST_ROWS = 400_000
+#: Numbers up to which the arrays of such a table are sent along, some 30 MB.
+BROADCAST_VALUES = 4_000_000
 
 
 def fixed(df: DataFrame) -> DataFrame:
@@ -22,11 +24,14 @@ def fixed(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/rows")
 
 
-def join_checked(large: DataFrame, small: DataFrame, on: str, how: str = "inner", rows: int = BROADCAST_ROWS) -> DataFrame:
+def join_checked(large: DataFrame, small: DataFrame, on: str, how: str = "inner", values: str | None = None) -> DataFrame:
     """Join ``small``, a table of short rows already computed, to ``large``.
 
-    It is broadcast when it has at most ``rows`` rows. Beyond that both sides are shuffled by
-    the key, and adaptive execution splits keys that hold many rows. The result is the same.
+    It is broadcast when it has at most ``BROADCAST_ROWS`` rows and, if it has an array column ``values``, at most
+    ``BROADCAST_VALUES`` numbers in it. Beyond that both sides are shuffled by the key, and adaptive execution splits keys
+    that hold many rows. The result is the same.
     """
-    few = small.select(F.lit(1)).limit(rows + 1).count() <= rows
+    few = small.select(F.lit(1)).limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
+    if few and values:
+        few = (small.agg(F.sum(F.size(values))).first()[0] or 0) <= BROADCAST_VALUES
     return large.join(F.broadcast(small) if few else small, on, how)
