@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ridelake.llm.components import components
-from ridelake.llm.session import fixed
+from ridelake.llm.session import fixed, join_checked
 from ridelake.llm.words import mix
 
 #: Counters for how often elements occur. Elements that share one only make the order less sharp.
@@ -129,10 +129,14 @@ def _may_match(similarity: float) -> Column:
 
 
 def verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """The pairs ``a``, ``b`` that are similar enough."""
-    left = pairs.join(sets.select(F.col("id").alias("a"), F.col("runs").alias("x")), "a")
-    both = left.join(sets.select(F.col("id").alias("b"), F.col("runs").alias("y")), "b")
-    return both.where(jaccard("x", "y") >= similarity).select("a", "b")
+    """The pairs ``a``, ``b`` that are similar enough.
+
+    Pairs are short and sets are long, so the pairs go to the sets: only sets that are in a pair are moved.
+    """
+    pairs = fixed(pairs.select("a", "b"))
+    left = join_checked(sets.select(F.col("id").alias("a"), F.col("runs").alias("x")), pairs, "a")
+    right = join_checked(sets.select(F.col("id").alias("b"), F.col("runs").alias("y")), pairs, "b")
+    return left.join(right, ["a", "b"]).where(jaccard("x", "y") >= similarity).select("a", "b")
 
 
 def _with_centrality(buckets: DataFrame) -> DataFrame:
