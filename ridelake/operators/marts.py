@@ -138,13 +138,27 @@ def dm_weather_impact(daily: DataFrame, weather_by_day: DataFrame, unknown_label
 _MEASURES = {"fare": "fare_amount", "dist": "trip_distance", "pass": "passenger_count", "tip": "tip_amount"}
 
 
-def day_zone_sums(trips: DataFrame) -> DataFrame:
-    """Per pickup day and zone id: trip count and exact sums and counts of each measure."""
+#: The sums as stored, one part per monthly trip file.
+DAY_ZONE_SUMS_SCHEMA = (
+    "day date, zone_id bigint, nb_trips bigint, "
+    + "".join(f"{short}_sum decimal(38,12), {short}_n bigint, " for short in _MEASURES)
+    + "source_month string"
+)
+
+
+def day_zone_sums(trips: DataFrame, *also_by: str) -> DataFrame:
+    """Per pickup day, zone id and the columns ``also_by``: trip count and exact sums and counts of each measure."""
     aggs = [F.count(F.lit(1)).alias("nb_trips")]
     for short, column in _MEASURES.items():
         aggs.append(decimal_sum(column).alias(f"{short}_sum"))
         aggs.append(decimal_count(column).alias(f"{short}_n"))
-    return trips.groupBy(_pickup_day(trips).alias("day"), F.col("PULocationID").alias("zone_id")).agg(*aggs)
+    return trips.groupBy(_pickup_day(trips).alias("day"), F.col("PULocationID").alias("zone_id"), *also_by).agg(*aggs)
+
+
+def merge_day_zone_sums(sums: DataFrame) -> DataFrame:
+    """One row per pickup day and zone id from sums kept apart by further columns."""
+    parts = [f"{short}_{kind}" for short in _MEASURES for kind in ("sum", "n")]
+    return sums.groupBy("day", "zone_id").agg(*[F.sum(c).alias(c) for c in ("nb_trips", *parts)])
 
 
 def kpi_daily_from_sums(sums: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ from ridelake.plans.inputs import Inputs
 from ridelake.plans.storage import Lake, lake_for
 from ridelake.sources import landing
 from ridelake.sources.schemas import LANDING_LOG_SCHEMA, MESSAGE_SCHEMA, TRIP_SCHEMA, WEATHER_DOC_SCHEMA, WEATHER_HOUR_SCHEMA
-from ridelake.sources.sinks import Warehouse, write_parquet, write_partitioned
+from ridelake.sources.sinks import Warehouse, write_parquet, write_partitioned, write_partitions
 from ridelake.sources.tables import read_stored, read_zones_csv
 
 SILVER_TRIP_COLUMNS = (*[c for c in TRIP_SCHEMA.names if c != "VendorID"], "pickup_date", "vendor_pseudo")
@@ -34,6 +34,9 @@ SILVER_TRIP_SCHEMA = T.StructType(
     + [T.StructField("pickup_date", T.DateType()), T.StructField("vendor_pseudo", T.StringType())]
 )
 
+#: Late trips of a day lie beside the earlier ones, so that a monthly file replaces only its own part.
+SILVER_TRIP_PARTITIONS = ("pickup_date", "source_month")
+
 GOLD_TABLES = ("kpi_daily", "kpi_zone", "dm_performance", "dm_weather_impact", "api_exports")
 
 
@@ -71,7 +74,7 @@ def observed_rows(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
 
 
 def run_silver_trips(raw_trips: DataFrame, lake: Lake) -> int:
-    """Clean raw trips, replace the silver trip table (partitioned by pickup date), return its rows.
+    """Clean raw trips, replace the silver trip table (partitioned by pickup date and monthly file), return its rows.
 
     The table is only replaced when it would not be empty. The check looks for one valid
     row before repeats are removed (removing repeats never empties a table), so it stops
@@ -80,7 +83,7 @@ def run_silver_trips(raw_trips: DataFrame, lake: Lake) -> int:
     """
     require_non_empty({"taxi_clean": trips.valid_trip_rows(raw_trips)})
     clean, observation = observed_rows(trips.clean_trips(raw_trips), "taxi_clean")
-    write_partitioned(clean, lake.silver_trips, "pickup_date")
+    write_partitioned(clean, lake.silver_trips, SILVER_TRIP_PARTITIONS)
     return int(observation.get["rows"])
 
 
@@ -129,24 +132,41 @@ def run_gold(
     """Build the five gold marts from the silver tables and return their written row counts.
 
     The date window prunes silver partitions. Silver trips are scanned once, into exact
-    sums and counts per day and zone written as a staging table; ``kpi_daily``, ``kpi_zone``
-    and ``dm_performance`` are re-aggregations of it. ``dm_weather_impact`` and
-    ``api_exports`` are derived from the written ``kpi_daily`` and ``dm_performance``.
+    sums and counts per day, zone and monthly file written as a staging table, from which
+    :func:`write_marts` derives the marts.
     """
     silver = trips.filter_date_range(read_silver_trips(spark, lake), "pickup_date", date_from, date_to)
+    write_partitioned(marts.day_zone_sums(silver, "source_month"), lake.gold("_day_zone_sums"), "source_month")
+    write_marts(spark, lake, zone_lookup)
+    return written_counts(spark, [(t, lake.gold(t)) for t in GOLD_TABLES])
+
+
+def read_day_zone_sums(spark: SparkSession, lake: Lake) -> DataFrame:
+    return spark.read.schema(marts.DAY_ZONE_SUMS_SCHEMA).parquet(lake.gold("_day_zone_sums"))
+
+
+def write_marts(spark: SparkSession, lake: Lake, zone_lookup: DataFrame, days: Sequence[dt.date] | None = None) -> None:
+    """Derive the five marts from the stored sums; given ``days``, replace only these in the marts partitioned by day.
+
+    ``dm_weather_impact`` and ``api_exports`` are derived from the written ``kpi_daily`` and ``dm_performance``.
+    """
     lookup = zones.zones_clean(zone_lookup)
-    staging = lake.gold("_day_zone_sums")
-    write_parquet(marts.day_zone_sums(silver), staging)
-    sums = spark.read.parquet(staging)
+    sums = read_day_zone_sums(spark, lake)
     write_parquet(marts.kpi_daily_from_sums(sums), lake.gold("kpi_daily"))
     write_parquet(marts.kpi_zone_from_sums(sums, lookup), lake.gold("kpi_zone"))
-    write_partitioned(marts.dm_performance_from_sums(sums, lookup), lake.gold("dm_performance"), "day")
-    daily = spark.read.parquet(lake.gold("kpi_daily"))
+    write_weather_impact(spark, lake)
+    write = write_partitioned if days is None else write_partitions
+    chosen = F.lit(True) if days is None else F.col("day").isin(list(days))
+    performance = marts.dm_performance_from_sums(marts.merge_day_zone_sums(sums.where(chosen)), lookup)
+    write(performance, lake.gold("dm_performance"), "day")
+    written = spark.read.parquet(lake.gold("dm_performance")).where(chosen)
+    write(marts.api_export(written), lake.gold("api_exports"), "day")
+
+
+def write_weather_impact(spark: SparkSession, lake: Lake) -> None:
+    """Replace ``dm_weather_impact``, one row per day, from the written daily KPIs and silver weather."""
     by_day = weather.weather_daily(read_silver_weather(spark, lake))
-    write_parquet(marts.dm_weather_impact(daily, by_day), lake.gold("dm_weather_impact"))
-    performance = spark.read.parquet(lake.gold("dm_performance"))
-    write_partitioned(marts.api_export(performance), lake.gold("api_exports"), "day")
-    return written_counts(spark, [(t, lake.gold(t)) for t in GOLD_TABLES])
+    write_parquet(marts.dm_weather_impact(spark.read.parquet(lake.gold("kpi_daily")), by_day), lake.gold("dm_weather_impact"))
 
 
 def gold_marts_job(spark: SparkSession, folder: str, lake_root: str | None = None) -> DataFrame:
@@ -326,7 +346,8 @@ def monthly_refresh_job(
 
     The target is ``month`` or ``as_of`` (today) minus two months. A month not yet published
     ends the run cleanly before any later stage. Otherwise silver, gold and the star schema
-    are rebuilt in that order from the bronze store; a failing stage stops the run and
+    are brought up to date in that order from the bronze store: rebuilt in a new lake or for a month landed
+    before, else only where the new month changes them. A failing stage stops the run and
     leaves earlier layers written. Landed months are recorded in the lake's landing log, so
     a second run for the same month reports ``already_exists``. The marts cover the pickup days
     from ``date_from`` to ``date_to``. ``zones_csv`` names a zone lookup as a CSV file with header, to use in place of the
@@ -350,7 +371,12 @@ def monthly_refresh_job(
         if docs:
             entries = entries.unionByName(landing.landing_entries(spark, "weather", [name], lake.bronze_weather))
         entries.select(*LANDING_LOG_SCHEMA.names).write.mode("append").parquet(lake.landing_log)
-    rebuild(spark, lake, src.zone_lookup() if zones_csv is None else read_zones_csv(spark, zones_csv), date_from, date_to, warehouse)
+    lookup = src.zone_lookup() if zones_csv is None else read_zones_csv(spark, zones_csv)
+    held = applied_months(spark, lake, date_from, date_to)
+    if status == landing.INGESTED and held is not None:
+        bring_up_to_date(spark, lake, lookup, held, date_from, date_to, warehouse)
+    else:
+        rebuild(spark, lake, lookup, date_from, date_to, warehouse)
     return spark.createDataFrame([(name, status, landed, True)], REFRESH_SCHEMA)
 
 
@@ -409,10 +435,105 @@ def catch_up_job(
 
 def rebuild(spark: SparkSession, lake: Lake, zone_lookup: DataFrame, date_from: dt.date, date_to: dt.date, warehouse: Warehouse | None = None) -> None:
     """Rebuild silver, gold and the star schema from the landed months."""
+    months = logged_months(spark, lake)
     run_silver_trips(read_stored(spark, lake.bronze_trips, TRIP_SCHEMA), lake)
     run_silver_weather(spark.read.schema(WEATHER_DOC_SCHEMA).json(lake.bronze_weather), lake)
     run_gold(spark, lake, zone_lookup, date_from, date_to)
     run_star(spark, lake, warehouse)
+    record_applied(spark, lake, months, date_from, date_to)
+
+
+# ---------------------------------------------------------------- incremental refresh
+
+def logged_months(spark: SparkSession, lake: Lake) -> set[tuple[str, str]]:
+    """Dataset and month of every landing in the lake's log."""
+    return {(r.dataset, r.month) for r in _read_log(spark, lake).select("dataset", "month").distinct().collect()}
+
+
+def record_applied(spark: SparkSession, lake: Lake, months: set[tuple[str, str]], date_from: dt.date, date_to: dt.date) -> None:
+    """Note the landed months that all layers hold and the pickup days that the marts cover."""
+    rows = [(*m, date_from, date_to) for m in sorted(months)]
+    write_parquet(spark.createDataFrame(rows, "dataset string, month string, date_from date, date_to date"), lake.applied_months)
+
+
+def applied_months(spark: SparkSession, lake: Lake, date_from: dt.date, date_to: dt.date) -> set[tuple[str, str]] | None:
+    """Landed months that all layers hold, or None where the layers are not built or their marts cover other days."""
+    try:
+        rows = spark.read.parquet(lake.applied_months).collect()
+    except AnalysisException:
+        return None
+    covered = {(r.date_from, r.date_to) for r in rows}
+    return {(r.dataset, r.month) for r in rows} if covered == {(date_from, date_to)} else None
+
+
+CHANGED_DAYS_SCHEMA = "day date, trips_before bigint, trips_after bigint, total_revenue_usd double"
+
+
+def apply_trip_months(spark: SparkSession, lake: Lake, zone_lookup: DataFrame, months: Sequence[str], date_from: dt.date, date_to: dt.date) -> DataFrame:
+    """Add landed months to silver and bring the marts up to date; return the days that changed.
+
+    Only the months' own parts of silver and of the stored sums are written, and only the changed days of the marts partitioned by
+    day. Rows equal in every column share their month, so no other month needs to be read to remove repeats. Doing it again gives
+    the same tables, so a run that fails half-way is repeated as it was.
+    """
+    added = F.col("source_month").isin(list(months))
+    raw = read_stored(spark, lake.bronze_trips, TRIP_SCHEMA).where(added)
+    write_partitions(trips.clean_trips(raw), lake.silver_trips, SILVER_TRIP_PARTITIONS)
+    silver = trips.filter_date_range(read_silver_trips(spark, lake).where(added), "pickup_date", date_from, date_to)
+    write_partitions(marts.day_zone_sums(silver, "source_month"), lake.gold("_day_zone_sums"), "source_month")
+    before = F.sum(F.when(added, 0).otherwise(F.col("nb_trips"))).alias("trips_before")
+    revenue = F.expr("CAST(round(sum(fare_sum), 2) AS DOUBLE)").alias("total_revenue_usd")
+    by_day = read_day_zone_sums(spark, lake).groupBy("day").agg(before, F.sum("nb_trips").alias("trips_after"), revenue)
+    changed = by_day.where("trips_after > trips_before").collect()  # at most one row per day of the marts
+    write_marts(spark, lake, zone_lookup, [r.day for r in changed])
+    return spark.createDataFrame(changed, CHANGED_DAYS_SCHEMA)
+
+
+def bring_up_to_date(
+    spark: SparkSession, lake: Lake, zone_lookup: DataFrame, held: set[tuple[str, str]], date_from: dt.date, date_to: dt.date, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Bring landed months that are not among ``held`` into every layer; return the days whose trips changed."""
+    landed = logged_months(spark, lake)
+    changed = spark.createDataFrame([], CHANGED_DAYS_SCHEMA)
+    if landed == held:
+        return changed
+    new_trips = sorted(month for dataset, month in landed - held if dataset == "taxi")
+    if any(dataset == "weather" for dataset, _ in landed - held):
+        run_silver_weather(spark.read.schema(WEATHER_DOC_SCHEMA).json(lake.bronze_weather), lake)
+    if new_trips:
+        changed = apply_trip_months(spark, lake, zone_lookup, new_trips, date_from, date_to)
+    else:
+        write_weather_impact(spark, lake)
+    run_star(spark, lake, warehouse)
+    record_applied(spark, lake, landed, date_from, date_to)
+    return changed
+
+
+def incremental_refresh_job(
+    spark: SparkSession,
+    folder: str,
+    lake_root: str | None = None,
+    date_from: dt.date = MART_DATE_FROM,
+    date_to: dt.date = MART_DATE_TO,
+    zones_csv: str | None = None,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
+    """Land every staged month not yet landed and rewrite only the days it changes; return these days.
+
+    A lake whose layers were never built, or whose marts cover other days, is first built from the months already landed. Months that
+    an earlier run landed but did not bring into every layer are made up for. With nothing new, no table is written. Marts of one row
+    per day or zone and the star schema are small and replaced whole. Names of a changed zone lookup reach only the changed days;
+    :func:`catch_up_job` rebuilds all. ``zones_csv`` and ``warehouse`` are as for :func:`monthly_refresh_job`.
+    """
+    lake, src = lake_for(spark, lake_root, "incremental"), Inputs(spark, folder)
+    lookup = src.zone_lookup() if zones_csv is None else read_zones_csv(spark, zones_csv)
+    bootstrap_lake(spark, src, lake)
+    held = applied_months(spark, lake, date_from, date_to)
+    if held is None:
+        held = logged_months(spark, lake)
+        rebuild(spark, lake, lookup, date_from, date_to, warehouse)
+    land_outstanding(spark, src, lake)
+    return bring_up_to_date(spark, lake, lookup, held, date_from, date_to, warehouse)
 
 
 # ---------------------------------------------------------------- ride-event topic
@@ -485,3 +606,10 @@ SELECT t.source_month AS month, CASE WHEN l.month IS NULL THEN 'ingested' ELSE '
        (SELECT count(*) FROM clean c WHERE c.source_month = t.source_month
         AND CAST(c.tpep_pickup_datetime AS DATE) BETWEEN DATE '2024-01-01' AND DATE '2025-04-30') AS mart_trips
 FROM trip_records t LEFT JOIN landed l ON l.month = t.source_month GROUP BY t.source_month, l.month"""
+
+INCREMENTAL_REFRESH_SQL = _P.with_ctes(_P.CLEAN_TRIPS) + f""",
+marked AS (
+  SELECT *, source_month IN (SELECT month FROM landing_log WHERE dataset = 'taxi') AS old FROM mart
+)
+SELECT day, count(*) FILTER (WHERE old) AS trips_before, count(*) AS trips_after, {_P.hu_sum('fare_amount')} AS total_revenue_usd
+FROM marked GROUP BY day HAVING count(*) FILTER (WHERE NOT old) > 0"""

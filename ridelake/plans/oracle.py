@@ -71,6 +71,7 @@ def oracle_queries() -> dict[str, str]:
         "serving_table_history": realtime.SERVING_TABLE_HISTORY_SQL,
         "stream_reconciliation_job": realtime.STREAM_RECONCILIATION_SQL,
         "catch_up_job": jobs.CATCH_UP_SQL,
+        "incremental_refresh_job": jobs.INCREMENTAL_REFRESH_SQL,
         "fleet_status_job": streams.FLEET_STATUS_SQL,
         "events_by_hour": streams.RIDE_EVENTS_HOURLY_SQL,
     }

@@ -66,6 +66,10 @@ class Lake:
     def silver_weather(self) -> str:
         return self._p("silver", "weather_clean")
 
+    @property
+    def applied_months(self) -> str:
+        return self._p("gold", "_applied_months")
+
     def gold(self, name: str) -> str:
         return self._p("gold", name)
 

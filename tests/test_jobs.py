@@ -86,5 +86,8 @@ def test_monthly_refresh_lands_once(spark, small, lake_root):
     assert (first.status, first.refreshed) == ("ingested", True) and first.trips_landed > 0
     second = jobs.monthly_refresh_job(spark, small, lake_root, month="2025-04").first()
     assert (second.status, second.trips_landed, second.refreshed) == ("already_exists", None, True)
+    earlier = jobs.monthly_refresh_job(spark, small, lake_root, month="2025-03").first()
+    held = spark.read.parquet(Lake(lake_root).gold("_day_zone_sums"))
+    assert earlier.status == "ingested" and held.where("source_month = '2025-03'").count() > 0
     later = jobs.monthly_refresh_job(spark, small, lake_root, as_of=dt.date(2030, 3, 1)).first()
     assert (later.month, later.status, later.refreshed) == ("2030-01", "not_available", False)
