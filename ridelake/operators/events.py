@@ -417,6 +417,20 @@ def amount_quantiles(
     ).filter(F.col("amount").isNotNull())
 
 
+def late_arrival_profile(events: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per UTC hour of arrival: served events and how many seconds broker time runs behind event time.
+
+    The quantiles come from mergeable sketches whose rank error is at most ``1 / accuracy`` of the hour's events, fine enough for the
+    99th percentile; count and maximum are exact. A device clock that runs ahead gives a negative delay.
+    """
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("broker_ts") / 3600) * 3600).alias("arrival_hour")
+    delay = F.unix_micros("broker_ts") / 1e6 - F.col("timestamp")
+    probabilities = {"delay_p50": 0.5, "delay_p90": 0.9, "delay_p99": 0.99}
+    sketch = F.percentile_approx(delay, list(probabilities.values()), accuracy).alias("q")
+    by_hour = events.groupBy(hour).agg(F.count(F.lit(1)).alias("events"), sketch, F.max(delay).alias("delay_max"))
+    return by_hour.select("arrival_hour", "events", *[F.get("q", F.lit(i)).alias(name) for i, name in enumerate(probabilities)], "delay_max")
+
+
 def active_taxis_daily(events: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Per UTC event day: exact served events and the approximate number of distinct taxis.
 

@@ -10,7 +10,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridelake.operators import forecast, marts, star, trips, weather, zones
+from ridelake.operators import disclosure, flows, forecast, marts, star, trips, weather, zones
 from ridelake.plans import sqlparts
 from ridelake.plans.inputs import Inputs
 from ridelake.sources.schemas import TRIP_COLUMNS
@@ -128,6 +128,26 @@ def zone_demand_forecast(
     return forecast.zone_demand_forecast(Inputs(spark, folder, train_from, until).mart_trips(), train_from, train_to, until)
 
 
+def reidentification_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """Per pickup zone, how many silver trips their hour and route still single out."""
+    return disclosure.reidentification_risk(Inputs(spark, folder).clean_trips())
+
+
+def zone_flows(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips between each pair of zones beside the flow back."""
+    return flows.zone_flows(Inputs(spark, folder).mart_trips())
+
+
+def zone_revenue_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Each pickup zone's share of the day's fare revenue."""
+    return flows.zone_revenue_share(Inputs(spark, folder).mart_trips())
+
+
+def trip_file_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Every column of each monthly trip file: missing values and the range and middle of numbers."""
+    return flows.file_profile(Inputs(spark, folder).trips())
+
+
 # DuckDB SQL stating what the queries above return, over the source tables as views.
 _P = sqlparts
 KPI_DAILY_SQL = _P.with_ctes(_P.CLEAN_TRIPS, _P.KPI_DAILY) + "\nSELECT * FROM daily ORDER BY day"
@@ -213,3 +233,20 @@ zones AS (SELECT DISTINCT PULocationID AS zone_id FROM mart WHERE day <= DATE '2
 days AS (SELECT CAST(unnest(generate_series(DATE '2025-03-01', DATE '2025-03-31', INTERVAL 1 DAY)) AS DATE) AS day)
 SELECT d.day, z.zone_id, (SELECT count(*) FROM mart m WHERE m.day = d.day AND m.PULocationID = z.zone_id) AS actual_trips
 FROM zones z, days d"""
+REIDENTIFICATION_RISK_SQL = _P.with_ctes(_P.CLEAN_TRIPS) + """,
+sized AS (SELECT PULocationID AS zone_id, count(*) OVER (PARTITION BY date_trunc('hour', tpep_pickup_datetime), PULocationID, DOLocationID) AS n FROM clean)
+SELECT zone_id, count(*) AS trips, count(*) FILTER (WHERE n = 1) AS unique_trips, count(*) FILTER (WHERE n < 5) AS exposed_trips,
+       count(*) FILTER (WHERE n < 5) / count(*) AS exposed_share
+FROM sized GROUP BY zone_id"""
+ZONE_FLOWS_SQL = _P.with_ctes(_P.CLEAN_TRIPS) + f""",
+flows AS (
+  SELECT PULocationID AS pickup_zone_id, DOLocationID AS dropoff_zone_id, count(*) AS nb_trips,
+         {_P.hu_mean('fare_amount')} AS avg_fare_usd, {_P.hu_mean('trip_distance')} AS avg_distance_km
+  FROM mart GROUP BY ALL
+)
+SELECT f.pickup_zone_id, f.dropoff_zone_id, f.nb_trips, COALESCE(b.nb_trips, 0) AS return_trips, f.avg_fare_usd, f.avg_distance_km
+FROM flows f LEFT JOIN flows b ON b.pickup_zone_id = f.dropoff_zone_id AND b.dropoff_zone_id = f.pickup_zone_id"""
+ZONE_REVENUE_SHARE_SQL = _P.with_ctes(_P.CLEAN_TRIPS) + f"""
+SELECT day, PULocationID AS zone_id, {_P.hu_sum('fare_amount')} AS total_revenue_usd,
+       sum(fare_amount) / sum(sum(fare_amount)) OVER (PARTITION BY day) AS revenue_share
+FROM mart GROUP BY day, PULocationID"""

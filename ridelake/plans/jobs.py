@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ridelake.operators import marts, star, trips, weather, zones
+from ridelake.operators import disclosure, marts, star, trips, weather, zones
 from ridelake.operators.deliveries import message_outcomes, reconcile
 from ridelake.operators.trips import MART_DATE_FROM, MART_DATE_TO
 from ridelake.plans import sqlparts
@@ -238,6 +238,24 @@ def trip_quarantine_job(spark: SparkSession, folder: str, lake_root: str | None
     return run_trip_quarantine(Inputs(spark, folder).trips(), lake_for(spark, lake_root, "quarantine"))
 
 
+# ---------------------------------------------------------------- release
+
+def trip_release_job(spark: SparkSession, folder: str, lake_root: str | None = None, k: int = disclosure.LEAST_GROUP) -> DataFrame:
+    """Publish trip counts and fares in groups of at least ``k`` trips; return the release as written.
+
+    The release is the lake's table ``trip_release``; ``trip_release_counts`` beside it reports how many clean trips are published
+    and how many are withheld. Groups that are withheld stay in ``quarantine``, from which the others were taken.
+    """
+    lake = lake_for(spark, lake_root, "release")
+    groups = lake.quarantine("trip_release_groups")
+    write_parquet(disclosure.release_groups(Inputs(spark, folder).clean_trips(), k), groups)
+    stored, published = spark.read.parquet(groups), F.col("level") > 0
+    write_parquet(stored.where(published).drop("level"), lake.gold("trip_release"))
+    total = lambda of: F.coalesce(F.sum(F.when(of, F.col("trips"))), F.lit(0))
+    write_parquet(stored.agg(total(published).alias("published"), total(~published).alias("withheld")), lake.gold("trip_release_counts"))
+    return spark.read.parquet(lake.gold("trip_release"))
+
+
 # ---------------------------------------------------------------- audit
 
 def row_count_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -613,3 +631,22 @@ marked AS (
 )
 SELECT day, count(*) FILTER (WHERE old) AS trips_before, count(*) AS trips_after, {_P.hu_sum('fare_amount')} AS total_revenue_usd
 FROM marked GROUP BY day HAVING count(*) FILTER (WHERE NOT old) > 0"""
+_LEVELS = (("%Y-%m-%d %H", "CAST(DOLocationID AS VARCHAR)"), ("%Y-%m-%d", "CAST(DOLocationID AS VARCHAR)"), ("%Y-%m-%d", "'*'"), ("%Y-%m", "'*'"))
+TRIP_RELEASE_SQL = _P.with_ctes(
+    _P.CLEAN_TRIPS,
+    "left0 AS (SELECT *, 0 AS n FROM clean)",
+    *[
+        f"""
+left{i} AS (
+  SELECT * REPLACE (count(*) OVER (PARTITION BY strftime(tpep_pickup_datetime, '{period}'), PULocationID, {dropoff}) AS n)
+  FROM left{i - 1} WHERE n < 5
+)"""
+        for i, (period, dropoff) in enumerate(_LEVELS, 1)
+    ],
+) + " UNION ALL ".join(
+    f"""
+SELECT strftime(tpep_pickup_datetime, '{period}') AS pickup_period, PULocationID AS pickup_zone_id, {dropoff} AS dropoff_zone,
+       count(*) AS trips, {_P.hu_mean('fare_amount')} AS avg_fare_usd
+FROM left{i} WHERE n >= 5 GROUP BY 1, 2, 3"""
+    for i, (period, dropoff) in enumerate(_LEVELS, 1)
+)

@@ -68,6 +68,10 @@ def oracle_queries() -> dict[str, str]:
         "stream_revenue_by_borough": streams.STREAM_REVENUE_BY_BOROUGH_SQL,
         "ride_events_hourly": streams.RIDE_EVENTS_HOURLY_SQL,
         "restated_days": batch.RESTATED_DAYS_SQL,
+        "reidentification_risk": batch.REIDENTIFICATION_RISK_SQL,
+        "zone_flows": batch.ZONE_FLOWS_SQL,
+        "zone_revenue_share": batch.ZONE_REVENUE_SHARE_SQL,
+        "trip_release_job": jobs.TRIP_RELEASE_SQL,
         "serving_table_history": realtime.SERVING_TABLE_HISTORY_SQL,
         "stream_reconciliation_job": realtime.STREAM_RECONCILIATION_SQL,
         "catch_up_job": jobs.CATCH_UP_SQL,

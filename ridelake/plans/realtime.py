@@ -93,6 +93,11 @@ def approx_active_taxis_daily(spark: SparkSession, folder: str) -> DataFrame:
     return ev.active_taxis_daily(Inputs(spark, folder).served(["timestamp", "taxi_id"]))
 
 
+def late_arrival_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per arrival hour, how far broker time runs behind event time, to size stream watermarks."""
+    return ev.late_arrival_profile(Inputs(spark, folder).served(["broker_ts", "timestamp"]))
+
+
 def events_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     """Served events, fares and late events per event-time hour (batch form)."""
     return ev.events_by_hour(Inputs(spark, folder).served(["event_time", "fare", "broker_ts"]))
@@ -214,3 +219,7 @@ FROM messages m
 LEFT JOIN history h ON h.topic = m.topic AND h.msg_partition = m.msg_partition AND h.msg_offset = m.msg_offset
 LEFT JOIN served s ON s.topic = m.topic AND s.msg_partition = m.msg_partition AND s.msg_offset = m.msg_offset
 GROUP BY ALL"""
+#: Every delay of the late-arrival profile, from which its quantiles can be ranked.
+ARRIVAL_DELAYS_SQL = _SERVED + """
+SELECT CAST(epoch(broker_ts) AS BIGINT) - CAST(epoch(broker_ts) AS BIGINT) % 3600 AS hour, epoch_us(broker_ts) / 1e6 - "timestamp" AS delay
+FROM served"""

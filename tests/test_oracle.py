@@ -54,6 +54,10 @@ QUERIES = {
     "archive_ride_events": realtime.archive_ride_events,
     "decode_ride_events": realtime.decode_ride_events,
     "events_by_hour": realtime.events_by_hour,
+    "reidentification_risk": batch.reidentification_risk,
+    "zone_flows": batch.zone_flows,
+    "zone_revenue_share": batch.zone_revenue_share,
+    "trip_release_job": jobs.trip_release_job,
     "restated_days": batch.restated_days,
     "serving_table_history": realtime.serving_table_history,
     "stream_reconciliation_job": jobs.stream_reconciliation_job,
