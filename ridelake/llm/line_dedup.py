@@ -25,6 +25,8 @@ WORDS = 5
 SIMILARITY = 0.8
 #: Lines of a bucket up to which they are compared in pairs.
 PAIRED_LINES = 32
+#: Bytes of text whose lines are taken apart at a time; the arrays for them take some thirty times as much memory.
+LINE_TEXT = 1 << 20
 
 
 def line_runs(column: pa.Array, short: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -52,7 +54,7 @@ def _line_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids = batch.column("id")
         at = 0
-        for part in slices(batch.column("text")):
+        for part in slices(batch.column("text"), LINE_TEXT):
             row, number, group, token = line_runs(part)
             counts += np.bincount(counter_of(token), minlength=COUNTERS)
             none = pa.nulls(len(row), pa.int64())
@@ -86,7 +88,7 @@ def _rare_tokens(batches: Iterator[pa.RecordBatch], counts: np.ndarray, similari
     """
     rank = np.argsort(np.argsort(counts, kind="stable")).astype(np.uint64)
     for batch in batches:
-        for part in slices(batch.column("text")):
+        for part in slices(batch.column("text"), LINE_TEXT):
             row, _, group, token = line_runs(part, short=False)
             key, bits = group_keys(len(row), group, token), parity_bits(group, token)
             once = np.zeros(len(row), bool)
@@ -104,7 +106,7 @@ def _rare_tokens(batches: Iterator[pa.RecordBatch], counts: np.ndarray, similari
 def runs_of_lines(column: pa.Array, wanted: pa.Array) -> pa.Array:
     """Token sets of the wanted lines of each text, in the order asked for."""
     out, done = [], 0
-    for part in slices(column):
+    for part in slices(column, LINE_TEXT):
         row, number, group, token = line_runs(part)
         place = row.astype(np.int64) << 32 | number
         numbers = wanted.slice(done, len(part))
