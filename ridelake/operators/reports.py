@@ -4,19 +4,31 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelake.functions.labels import DRY, MONTH_LABELS, month_label, weather_condition
 from ridelake.functions.rounding import mean_half_up, sum_half_up
-from ridelake.operators.trips import filter_date_range
+from ridelake.operators.trips import filter_date_range, in_pickup_window
 from ridelake.operators.zones import join_zones
 
 COMPARISON_YEARS = (2024, 2025)
 COMPARISON_MONTHS = (1, 2, 3)
 
 
+def comparison_window(
+    trips: DataFrame, years: Sequence[int] = COMPARISON_YEARS, months: Sequence[int] = COMPARISON_MONTHS
+) -> DataFrame:
+    """Raw trips picked up from the first to the last of the given months in one of the given years.
+
+    One range on the raw pickup time for each year, so that the scan skips what lies between them.
+    """
+    ends = [(dt.date(y, min(months), 1), dt.date(y + max(months) // 12, max(months) % 12 + 1, 1) - dt.timedelta(days=1)) for y in years]
+    return trips.filter(reduce(Column.__or__, [in_pickup_window(first, last) for first, last in ends]))
+
+
 def comparison_period_days(
     daily: DataFrame, years: Sequence[int] = COMPARISON_YEARS, months: Sequence[int] = COMPARISON_MONTHS
 ) -> DataFrame:
@@ -140,7 +152,7 @@ def zone_weather_performance(trips: DataFrame, zones: DataFrame, weather_by_day:
         F.col("pickup_date").alias("day"), F.col("PULocationID").alias("zone_id")
     ).agg(
         F.count(F.lit(1)).alias("trips"),
-        F.sum(F.col("fare_amount").cast("decimal(38,6)")).alias("fare_sum"),
+        F.sum("fare_amount").alias("fare_sum"),
         F.count("fare_amount").alias("fare_n"),
     )
     condition = weather_by_day.select("day", weather_condition(F.col("total_precip_mm")).alias("weather_condition"))
@@ -150,7 +162,7 @@ def zone_weather_performance(trips: DataFrame, zones: DataFrame, weather_by_day:
     totals = labelled.groupBy("zone_id", "weather_condition").agg(
         F.count(F.lit(1)).alias("days"),
         F.sum("trips").cast("bigint").alias("nb_trips"),
-        (F.sum("fare_sum").cast("double") / F.sum("fare_n")).alias("avg_fare_usd"),
+        (F.sum("fare_sum") / F.sum("fare_n")).alias("avg_fare_usd"),
     )
     return join_zones(totals, zones).select(
         "zone_id",

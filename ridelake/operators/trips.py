@@ -142,13 +142,18 @@ def pickup_window(
     Expressed as a range on the raw timestamp, which Parquet can prune by row-group
     statistics, instead of a predicate on ``to_date(...)``.
     """
+    return trips.filter(in_pickup_window(date_from, date_to, column))
+
+
+def in_pickup_window(date_from: dt.date | None, date_to: dt.date | None, column: str = "tpep_pickup_datetime") -> Column:
+    """Whether a pickup time lies on a day in ``[date_from, date_to]``; either bound optional."""
     ts = F.col(column)
     cond = F.lit(True)
     if date_from is not None:
         cond = cond & (ts >= _wall_midnight(date_from))
     if date_to is not None:
         cond = cond & (ts < _wall_midnight(date_to + dt.timedelta(days=1)))
-    return trips.filter(cond)
+    return cond
 
 
 def _wall_midnight(day: dt.date) -> Column:

@@ -13,22 +13,22 @@ from ridelake.plans.inputs import Inputs
 
 def comparison_period_days(spark: SparkSession, folder: str) -> DataFrame:
     """Daily KPIs of the first quarters of 2024 and 2025, labelled by year and month."""
-    return reports.comparison_period_days(Inputs(spark, folder).daily())
+    return Inputs(spark, folder).comparison_days()
 
 
 def period_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """Headline KPIs over the comparison quarters."""
-    return reports.period_kpis(reports.comparison_period_days(Inputs(spark, folder).daily()))
+    return reports.period_kpis(Inputs(spark, folder).comparison_days())
 
 
 def monthly_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Per year and month of the comparison quarters."""
-    return reports.monthly_comparison(reports.comparison_period_days(Inputs(spark, folder).daily()))
+    return reports.monthly_comparison(Inputs(spark, folder).comparison_days())
 
 
 def daily_overlay(spark: SparkSession, folder: str) -> DataFrame:
     """Daily trip counts of each comparison year on a common calendar key."""
-    return reports.daily_overlay(reports.comparison_period_days(Inputs(spark, folder).daily()))
+    return reports.daily_overlay(Inputs(spark, folder).comparison_days())
 
 
 def top_zones(spark: SparkSession, folder: str, k: int = 15) -> DataFrame:
@@ -112,7 +112,7 @@ FROM impact GROUP BY weather_condition, temp_category"""
 ZONE_WEATHER_PERFORMANCE_SQL = _P.with_ctes(*_DAILY, _P.ZONES, _P.WEATHER_HOURS, _P.WEATHER_DAILY, _P.IMPACT) + """
 SELECT t.PULocationID AS zone_id, z.zone_name, COALESCE(i.weather_condition, 'Sec') AS weather_condition,
        count(DISTINCT t.day) AS days, count(*) AS nb_trips, count(*) / count(DISTINCT t.day) AS trips_per_day,
-       CAST(sum(CAST(t.fare_amount AS DECIMAL(38, 6))) AS DOUBLE) / count(t.fare_amount) AS avg_fare_usd
+       avg(t.fare_amount) AS avg_fare_usd
 FROM mart t LEFT JOIN impact i ON t.day = i.day LEFT JOIN zones z ON t.PULocationID = z.zone_id
 GROUP BY t.PULocationID, z.zone_name, COALESCE(i.weather_condition, 'Sec')"""
 TRIPS_SUMMARY_SQL = _P.with_ctes(*_DAILY) + f"""

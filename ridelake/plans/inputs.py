@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridelake.operators import events as ev
 from ridelake.operators import marts
+from ridelake.operators.reports import comparison_period_days, comparison_window
 from ridelake.operators.trips import MART_DATE_FROM, MART_DATE_TO, clean_trips, pickup_window
 from ridelake.operators.weather import weather_daily, weather_hours
 from ridelake.operators.zones import zones_clean
@@ -86,6 +87,11 @@ class Inputs:
     def daily(self, ordered: bool = False) -> DataFrame:
         return marts.kpi_daily(self.mart_trips(), ordered=ordered)
 
+    def comparison_days(self) -> DataFrame:
+        """Daily KPIs of the comparison quarters, from the trips of these quarters alone."""
+        trips = comparison_window(pickup_window(self.trips(), self.date_from, self.date_to))
+        return comparison_period_days(marts.kpi_daily(clean_trips(trips), ordered=False))
+
     def weather_by_day(self) -> DataFrame:
         return weather_daily(self.hours())
 

@@ -65,6 +65,11 @@ def written_counts(spark: SparkSession, tables: Sequence[tuple[str, str]]) -> Da
     return counts_frame(spark, [(name, spark.read.parquet(path)) for name, path in tables])
 
 
+def report_rows(spark: SparkSession, lake: Lake, table: str, rows: int) -> None:
+    """Replace the report on how many rows of ``table`` were written."""
+    write_parquet(spark.range(1).select(F.lit(table).alias("table_name"), F.lit(rows).cast("bigint").alias("row_count")), lake.report(table))
+
+
 # ---------------------------------------------------------------- silver
 
 def observed_rows(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
@@ -107,16 +112,16 @@ def read_silver_weather(spark: SparkSession, lake: Lake) -> DataFrame:
 
 
 def silver_trips_job(spark: SparkSession, folder: str, lake_root: str | None = None) -> DataFrame:
-    """Clean raw trips into the silver trip table and return the table as written."""
+    """Clean raw trips into the silver trip table and return it as written; the report ``taxi_clean`` has its row count."""
     lake = lake_for(spark, lake_root, "silver_trips")
-    run_silver_trips(Inputs(spark, folder).trips(), lake)
+    report_rows(spark, lake, "taxi_clean", run_silver_trips(Inputs(spark, folder).trips(), lake))
     return read_silver_trips(spark, lake)
 
 
 def silver_weather_job(spark: SparkSession, folder: str, lake_root: str | None = None) -> DataFrame:
-    """Flatten weather documents into the silver weather table and return it as written."""
+    """Flatten weather documents into the silver weather table and return it as written; the report ``weather_clean`` has its row count."""
     lake = lake_for(spark, lake_root, "silver_weather")
-    run_silver_weather(Inputs(spark, folder).weather_docs(), lake)
+    report_rows(spark, lake, "weather_clean", run_silver_weather(Inputs(spark, folder).weather_docs(), lake))
     return read_silver_weather(spark, lake)
 
 
@@ -230,7 +235,13 @@ def run_trip_quarantine(raw_trips: DataFrame, lake: Lake) -> DataFrame:
     """Write rejected trips to the quarantine table and return the count per reason."""
     path = lake.quarantine("trip_rejects")
     write_partitioned(trips.trip_rejects(raw_trips), path, "reason")
-    return raw_trips.sparkSession.read.schema("reason string").parquet(path).groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
+    return write_reject_counts(raw_trips.sparkSession.read.schema("reason string").parquet(path), lake)
+
+
+def write_reject_counts(rejects: DataFrame, lake: Lake) -> DataFrame:
+    """Replace the report ``trip_rejects``, the number of rejected trips per reason, and return it."""
+    write_parquet(rejects.groupBy("reason").agg(F.count(F.lit(1)).alias("rows")), lake.report("trip_rejects"))
+    return rejects.sparkSession.read.schema("reason string, rows bigint").parquet(lake.report("trip_rejects"))
 
 
 def trip_quarantine_job(spark: SparkSession, folder: str, lake_root: str | None = None) -> DataFrame:

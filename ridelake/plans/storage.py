@@ -39,7 +39,7 @@ def new_run_folder(spark: SparkSession, label: str) -> str:
 
 @dataclass(frozen=True)
 class Lake:
-    """Layout of the bronze, silver, gold, quarantine, warehouse and stream tables under ``root``."""
+    """Layout of the bronze, silver, gold, quarantine, report, warehouse and stream tables under ``root``."""
 
     root: str
 
@@ -76,6 +76,9 @@ class Lake:
     def quarantine(self, name: str) -> str:
         return self._p("quarantine", name)
 
+    def report(self, name: str) -> str:
+        return self._p("reports", name)
+
     @property
     def warehouse(self) -> str:
         return self._p("warehouse")

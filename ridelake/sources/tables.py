@@ -45,7 +45,7 @@ def conform(df: DataFrame, schema: T.StructType, keep_extra: bool = True) -> Dat
 
 
 def _declared(value: Column, found: T.DataType, wanted: T.DataType) -> Column:
-    """``value`` in its declared type; the fields of a struct are taken by name, not by position."""
+    """``value`` in its declared type; the fields of a struct are taken by name, not by position, and undeclared ones follow."""
     if not (isinstance(found, T.StructType) and isinstance(wanted, T.StructType)):
         return value.cast(wanted)
     own = {f.name.lower(): f for f in found.fields}
@@ -53,7 +53,9 @@ def _declared(value: Column, found: T.DataType, wanted: T.DataType) -> Column:
         (_declared(value[own[f.name.lower()].name], own[f.name.lower()].dataType, f.dataType) if f.name.lower() in own else F.lit(None).cast(f.dataType)).alias(f.name)
         for f in wanted.fields
     ]
-    return F.when(value.isNotNull(), F.struct(*fields))
+    names = {f.name.lower() for f in wanted.fields}
+    extra = [value[f.name].alias(f.name) for f in found.fields if f.name.lower() not in names]
+    return F.when(value.isNotNull(), F.struct(*fields, *extra))
 
 
 def read_stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -89,9 +91,14 @@ def read_weather_docs(spark: SparkSession, path: str) -> DataFrame:
     return conform(read_parquet_table(spark, path), WEATHER_DOC_SCHEMA)
 
 
-def read_weather_json(spark: SparkSession, path: str) -> DataFrame:
-    """Weather documents stored as JSON lines, one document per line, parsed with the declared schema."""
-    return spark.read.schema(WEATHER_DOC_SCHEMA).json(path)
+def read_weather_json(spark: SparkSession, path: str, measures: Sequence[str] = ()) -> DataFrame:
+    """Weather documents stored as JSON lines, one document per line, parsed with the declared schema.
+
+    ``measures`` names further hourly measures to read, such as ``relative_humidity_2m``.
+    """
+    hourly = T.StructType([*WEATHER_DOC_SCHEMA["hourly"].dataType.fields, *[T.StructField(m, T.ArrayType(T.DoubleType())) for m in measures]])
+    schema = T.StructType([T.StructField(f.name, hourly) if f.name == "hourly" else f for f in WEATHER_DOC_SCHEMA.fields])
+    return spark.read.schema(schema).json(path)
 
 
 def read_zone_lookup(spark: SparkSession, path: str) -> DataFrame:
