@@ -134,7 +134,8 @@ class Items:
         for item, block, length in met:
             own = self.words[self.bounds[item] : self.bounds[item + 1]].tolist()
             low, high = block * length, (block + 1) * length
-            for row in range(np.searchsorted(bounds, low, "right") - 1, np.searchsorted(bounds, high, "left")):
+            # The last window may end beyond the last text.
+            for row in range(np.searchsorted(bounds, low, "right") - 1, np.searchsorted(bounds, min(high, bounds[-1]), "left")):
                 part = words[max(bounds[row], low - length) : min(bounds[row + 1], high + 2 * length)].tolist()
                 distance = edit_distance(own, part)
                 if distance <= allowed_edits(length, self.similarity):

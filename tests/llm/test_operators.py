@@ -5,11 +5,12 @@ from __future__ import annotations
 import random
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from ridelake.llm import queries
-from ridelake.llm.decontamination import items_found
+from ridelake.llm.decontamination import Items, items_found
 from ridelake.llm.html_text import main_text
 from ridelake.llm.language import fit_languages, language_of
 from ridelake.llm.line_dedup import remove_repeated_lines
@@ -100,6 +101,16 @@ def test_passages_with_few_edits_are_found(spark):
     assert {r.doc_id: [x["item"] for x in r.f] for r in found.collect()} == {0: [0], 1: [1], 2: [], 3: [], 4: [], 5: []}
 
 
+def test_a_shortened_passage_at_the_very_end_is_found():
+    rng = random.Random(1)
+    item = made_up_text(rng, 25)
+    items, before = Items(pa.array([7]), pa.array([item])), made_up_text(rng, 25)
+    cut = f"{before} {item.rsplit(' ', 1)[0]}"
+    for texts in ([cut], [before, cut], [cut, None, ""]):
+        row, found, similarity = items.find(pa.array(texts))
+        assert (row.tolist(), found.tolist(), similarity.tolist()) == ([texts.index(cut)], [0], [0.96])
+
+
 def test_languages_are_told_apart_on_documents_not_learned_from(spark, medium):
     out = queries.document_languages(spark, medium).join(queries.read(spark, medium, "documents"), "doc_id").where("held_out")
     assert out.where("lang_pred = lang").count() >= 0.98 * out.count()
