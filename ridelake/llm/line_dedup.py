@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from ridelake.llm.components import components
 from ridelake.llm.session import fixed, join_checked
-from ridelake.llm.set_links import COUNTERS, close_pairs, count_rows, counter_of, parity_bits, prefix_size, shared_buckets, similar_links, total_counts, verified
+from ridelake.llm.set_links import COUNTERS, close_pairs, count_rows, counter_of, parity_bits, prefix_size, similar_links, total_counts, verified
 from ridelake.llm.words import group_keys, hash_words, runs, slices, text_bytes
 
 WORDS = 5
@@ -84,7 +84,9 @@ def rare_order(group: np.ndarray, token: np.ndarray, rank: np.ndarray) -> np.nda
 def _rare_tokens(batches: Iterator[pa.RecordBatch], counts: np.ndarray, similarity: float) -> Iterator[pa.RecordBatch]:
     """The rarest tokens of each distinct line, with the line's number of tokens, the token's place and the line's parity bits.
 
-    Lines of fewer than five words share their token only with equal lines, which their key already brings together.
+    A row holds all tokens of one part of the token range, as packed numbers: there are many times more tokens than lines,
+    and most are shared with no other line. Lines of fewer than five words share their token only with equal lines, which
+    their key already brings together.
     """
     rank = np.argsort(np.argsort(counts, kind="stable")).astype(np.uint64)
     for batch in batches:
@@ -97,9 +99,47 @@ def _rare_tokens(batches: Iterator[pa.RecordBatch], counts: np.ndarray, similari
             size = np.diff(starts)
             place = np.arange(len(token)) - starts[group]
             at = np.flatnonzero((place < prefix_size(size, similarity)[group]) & once[group])
-            of = group[at]
-            columns = [token[rare_order(group, token, rank)[at]].view(np.int64), key[of], size[of].astype(np.int32), place[at].astype(np.int32), bits[of]]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["bucket", "id", "size", "pos", "bits"])
+            bucket = token[rare_order(group, token, rank)[at]] >> np.uint64(2)
+            order = np.argsort(bucket >> np.uint64(32), kind="stable")
+            bucket, of, place = bucket[order], group[at[order]], place[at[order]]
+            parts, first = np.unique(bucket >> np.uint64(32), return_index=True)
+            bounds = np.append(first, len(bucket))
+            columns = [bucket.astype(np.uint32), key[of], bits[of], _narrow(size[of]), _narrow(place)]
+            yield pa.RecordBatch.from_arrays([pa.array(parts.astype(np.int32)), *(_packed(c, bounds) for c in columns)], ["part", *_PACKED])
+
+
+#: Packed columns of a part of the tokens; those with a type always have it, the others are as narrow as their numbers allow.
+_PACKED = {"bucket": np.uint32, "id": np.int64, "bits": np.int64, "size": None, "pos": None}
+_TOKENS = "part int, " + ", ".join(f"{c} binary" for c in _PACKED)
+
+
+def _narrow(values: np.ndarray) -> np.ndarray:
+    return values.astype(np.min_scalar_type(values.max(initial=0)))
+
+
+def _packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The numbers between each two bounds as one binary value."""
+    offsets = (bounds * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))])
+
+
+def _shared_tokens(part: pa.Table) -> pa.Table:
+    """Tokens of one part that several lines have, as rows; each line once for a token."""
+    values = {c: part[c].to_pylist() for c in _PACKED}
+    sizes = [len(v) // 4 for v in values["bucket"]]
+    found = {
+        c: np.frombuffer(b"".join(v), kind) if kind else np.concatenate([np.frombuffer(x, f"u{len(x) // n}").astype(np.int32) for x, n in zip(v, sizes)])
+        for (c, v), kind in zip(values.items(), _PACKED.values())
+    }
+    order = np.lexsort((found["id"], found["bucket"]))
+    bucket, line = found["bucket"][order], found["id"][order]
+    new = np.append(True, bucket[1:] != bucket[:-1])
+    once = new | np.append(True, line[1:] != line[:-1])
+    order, new = order[once], new[once]
+    shared = ~(new & np.append(new[1:], True))
+    rows = {c: v[order[shared]] for c, v in found.items()}
+    rows["bucket"] = rows["bucket"].astype(np.int64) | part["part"][0].as_py() << 32
+    return pa.table(rows)
 
 
 @F.arrow_udf(T.ArrayType(T.BinaryType()))
@@ -149,8 +189,9 @@ def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "tex
     lines = seen.where("line is not null")
     firsts = fixed(lines.groupBy("key").agg(F.min(F.struct("id", "line")).alias("first"), F.count("*").alias("n")))
 
-    tokens = plain.select("text").mapInArrow(lambda batches: _rare_tokens(batches, counts, similarity), "bucket long, id long, size int, pos int, bits long")
-    links = _links(fixed(shared_buckets(tokens)), lambda keys: _sets_of(keys, firsts, plain), similarity)
+    tokens = plain.select("text").mapInArrow(lambda batches: _rare_tokens(batches, counts, similarity), _TOKENS)
+    buckets = fixed(tokens.groupBy("part").applyInArrow(_shared_tokens, "bucket long, id long, bits long, size int, pos int"))
+    links = _links(buckets, lambda keys: _sets_of(keys, firsts, plain), similarity)
     roots = components(links).withColumnRenamed("id", "key")
 
     alone = join_checked(firsts.where("n > 1"), roots, "key", "left_anti").withColumn("root", F.col("key"))
