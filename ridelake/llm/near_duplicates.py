@@ -27,6 +27,8 @@ SIMILARITY = 0.8
 #: 20 bands of 5 registers miss a pair of similarity 0.8 once in about 3,000 times.
 BANDS = 20
 ROWS = 5
+#: Bytes of text taken apart at a time; the arrays for them take some thirty times as much memory.
+TEXT_AT_ONCE = 1 << 20
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -66,7 +68,7 @@ def signatures(n: int, row: np.ndarray, element: np.ndarray, weight: np.ndarray,
 def sketch(column: pa.Array) -> pa.Array:
     """``same`` is equal for texts with the same runs and null without words; ``bands`` has a key for each band."""
     same, bands, size = [np.zeros(0, np.int64)], [np.zeros((0, BANDS), np.int64)], [np.zeros(0, np.int64)]
-    for part in slices(column):
+    for part in slices(column, TEXT_AT_ONCE):
         row, element, times = shingles(part)
         n = len(part)
         signature = signatures(n, row, element, 1 + np.log(times))
@@ -87,7 +89,7 @@ def sketch(column: pa.Array) -> pa.Array:
 def run_set(column: pa.Array) -> pa.Array:
     """The distinct runs of each text, as sorted 64-bit numbers."""
     out: list[bytes] = []
-    for part in slices(column):
+    for part in slices(column, TEXT_AT_ONCE):
         row, element, _ = shingles(part)
         at = np.searchsorted(row, np.arange(len(part) + 1))
         out += [element[a:b].tobytes() for a, b in zip(at, at[1:])]

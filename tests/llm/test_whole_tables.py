@@ -67,3 +67,17 @@ def test_the_pipeline_keeps_one_of_near_copies_and_no_fragment(spark, tmp_path):
         docs = stage(spark, docs, str(tmp_path))
     left = {r.doc_id: r.text for r in docs.collect()}
     assert set(left) == {0, *range(6, len(texts) - 1)} and all(left[i] == texts[i] for i in left)
+
+
+def test_documents_alike_without_their_repeated_lines_are_near_duplicates(spark, tmp_path):
+    """Two documents have the same words after different notices, with other line breaks. The notices are in an earlier document."""
+    rng = random.Random(9)
+    words = lambda n: ["".join(rng.choices("abcdefghij", k=5)) for _ in range(n)]
+    notices, body = [" ".join(words(30)) for _ in range(6)], words(120)
+    broken = lambda first: [" ".join(body[max(a, 0) : a + 30]) for a in range(first - 30, 120, 30)]
+    texts = ["\n".join(x) for x in (notices, notices[:3] + broken(30), notices[3:] + broken(15), [" ".join(words(40))])]
+    docs = spark.createDataFrame([(i, t, "xx", "s", len(t)) for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string, n_chars long")
+    lines = corpus_pipeline.drop_repeated_lines(spark, docs, str(tmp_path))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    left = corpus_pipeline.keep_one_of_each_class(spark, lines, str(tmp_path)).collect()
+    assert {r.doc_id: r.text for r in left} == {0: texts[0], 1: "\n".join(broken(30)), 3: texts[3]}
