@@ -163,13 +163,16 @@ def runs_of_lines(column: pa.Array, wanted: pa.Array) -> pa.Array:
 @F.arrow_udf(T.StringType())
 def without_lines(column: pa.Array, removed: pa.Array) -> pa.Array:
     """Each text without the lines of the given numbers."""
-    out = []
-    for text, numbers in zip(column.to_pylist(), removed.to_pylist()):
-        if text is not None and numbers:
-            gone = set(numbers)
-            text = "\n".join(x for i, x in enumerate(text.split("\n")) if i not in gone)
-        out.append(text)
-    return pa.array(out, pa.string())
+    out, done = [pa.array([], pa.string())], 0
+    for part in slices(column, LINE_TEXT):
+        texts = part.to_pylist()
+        for i, numbers in enumerate(removed.slice(done, len(part)).to_pylist()):
+            if texts[i] is not None and numbers:
+                gone = set(numbers)
+                texts[i] = "\n".join(x for k, x in enumerate(texts[i].split("\n")) if k not in gone)
+        out.append(pa.array(texts, pa.string()))
+        done += len(part)
+    return pa.concat_arrays(out)
 
 
 def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
