@@ -24,32 +24,35 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the lines that an earlier document has; one that has nothing else goes.
+    """Documents without the lines that an earlier document has.
 
-    ``whole_text`` is the text before, where lines were removed.
+    ``whole_text`` is the text before, where lines were removed. A document that has nothing else is left without words: the
+    next stage still tells near copies by it, then drops it.
     """
-    before = docs.withColumn("whole_text", F.col("text"))
-    left = remove_repeated_lines(before).where(r"n_lines_removed = 0 or text rlike '[^\\s]'")
+    left = remove_repeated_lines(docs.withColumn("whole_text", F.col("text")))
     changed = F.col("n_lines_removed") > 0
     n_chars = F.when(changed, F.length("text").cast("long")).otherwise(F.col("n_chars"))
     return left.withColumns({"n_chars": n_chars, "whole_text": F.when(changed, F.col("whole_text"))}).select(*COLUMNS, "whole_text")
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each class of near-duplicates.
+    """The first document of each class of near-duplicates, of those that still have words.
 
     A near copy has lost the lines it shares with its original, and what is left of it resembles nothing, so documents are
     first compared by their whole texts, and the fragments of near copies go. Those that stay are compared by what is left
     of them: some are alike only without the lines that others have too.
     """
-    originals = _without_copies(docs, F.coalesce("whole_text", "text"))
-    return _without_copies(originals, F.col("text")).select(*COLUMNS)
+    left = docs.where(r"whole_text is null or text rlike '[^\\s]'")
+    originals = _without_copies(left, near_duplicates(docs.select("doc_id", F.coalesce("whole_text", "text").alias("text"))))
+    return _without_copies(originals, near_duplicates(originals.select("doc_id", "text"))).select(*COLUMNS)
 
 
-def _without_copies(docs: DataFrame, text: Column) -> DataFrame:
-    """``docs`` without those that resemble an earlier one in ``text``."""
-    classes = near_duplicates(docs.select("doc_id", text.alias("text")))
-    return join_checked(docs, fixed(classes.where("doc_id <> class_id").select("doc_id").distinct()), "doc_id", "left_anti")
+def _without_copies(docs: DataFrame, classes: DataFrame) -> DataFrame:
+    """``docs`` without those that have an earlier one of their class among them."""
+    members = fixed(classes.where("n_copies > 1").select("doc_id", "class_id").join(docs.select("doc_id"), "doc_id"))
+    firsts = members.groupBy("class_id").agg(F.min("doc_id").alias("first"))
+    copies = fixed(members.join(firsts, "class_id").where("doc_id <> first").select("doc_id").distinct())
+    return join_checked(docs, copies, "doc_id", "left_anti")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
