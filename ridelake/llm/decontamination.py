@@ -32,6 +32,8 @@ TABLES = ceil(log(1 - RECALL) / log(1 - AGREEMENT**SAMPLED))
 WALKS = 2
 #: Items searched for at a time; more are searched for in further blocks.
 BLOCK = 5_000
+#: Bytes of text searched at a time; bounds the working memory, not the length of a text.
+TEXT_AT_ONCE = 1 << 21
 _FLAGS = 1 << 16
 _PAIR = np.uint64(0xD6E8FEB86659FD93)
 
@@ -188,7 +190,7 @@ def items_found(benchmark: DataFrame, text: Column, item_key: str = "item_id", i
         @F.arrow_udf(kind)
         def find(column: pa.Array) -> pa.Array:
             items, counts, ids_found, similar = prepared(), [], [], []
-            for part in slices(column, 1 << 23):
+            for part in slices(column, TEXT_AT_ONCE):
                 row, item, share = items.find(part)
                 counts.append(np.bincount(row, minlength=len(part)))
                 ids_found.append(ids.take(pa.array(item)))

@@ -182,12 +182,13 @@ def similar_links(buckets: DataFrame, sets: DataFrame, similarity: float) -> Dat
 
     Sets that hubs leave in different classes are compared through their own rarest elements. Those are counted
     anew among these few sets, so that what a large group has in common brings no pairs together. The shorter set
-    of a pair needs to show fewer elements than the longer one.
+    of a pair needs to show fewer elements than the longer one. The elements shown are
+    found once and kept: a plan that finds them for each use starts further Python processes in every task.
     """
     links, rest = hub_links(buckets, sets, similarity)
     apart = fixed(sets.join(rest.select("id", "root").distinct(), "id"))
     counts = element_counts(apart)
-    shown = apart.select("id", "root", rare_first(counts, similarity, F.col("runs")).alias("p"))
+    shown = fixed(apart.select("id", "root", rare_first(counts, similarity, F.col("runs")).alias("p")))
     members = shown.select("id", "root", "p.size", F.posexplode("p.token").alias("pos", "bucket"))
     shorter = members.where(F.col("size") - F.col("pos") >= F.ceil(F.lit(2 * similarity / (1 + similarity)) * F.col("size") - 1e-9))
     hubs = shorter.select("bucket", F.col("id").alias("hub"), F.col("size").alias("hub_size"), F.col("pos").alias("hub_pos"), F.col("root").alias("hub_root"))

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from ridelake.llm import queries
+from ridelake.llm import queries, set_links
 from ridelake.llm.decontamination import Items, items_found
 from ridelake.llm.html_text import main_text
 from ridelake.llm.language import fit_languages, language_of
@@ -66,6 +66,19 @@ def test_near_duplicate_classes_equal_brute_force(spark, edited):
     assert [found[i] for i in range(len(edited))] == brute_classes(edited)
 
 
+def test_no_table_of_links_takes_two_python_steps(spark, edited, monkeypatch):
+    """Every Python step of a plan has a process of its own in each task, which takes memory as long as the executor runs."""
+    plans, keep = [], set_links.fixed
+
+    def noted(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return keep(df)
+
+    monkeypatch.setattr(set_links, "fixed", noted)
+    near_duplicates(table(spark, edited))
+    assert max(plan.count("ArrowEvalPython") for plan in plans) == 1
+
+
 def test_later_similar_lines_go_short_ones_too(spark):
     line = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu nu xi omicron pi rho sigma tau upsilon phi chi psi omega end"
     near = line + " more"
