@@ -11,7 +11,7 @@ from ridelake.llm.line_dedup import remove_repeated_lines
 from ridelake.llm.mixing import mix_sources
 from ridelake.llm.near_duplicates import near_duplicates
 from ridelake.llm.queries import read
-from ridelake.llm.session import fixed, join_checked
+from ridelake.llm.session import fixed, join_checked, small_batches
 from ridelake.plans.storage import new_run_folder
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -19,6 +19,7 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose language can be told; those without text or letters go."""
+    small_batches(spark)
     model = fit_languages(docs)
     return docs.where(language_of(model, F.col("text"))["lang"] != UNDETERMINED).select(*COLUMNS)
 
@@ -29,6 +30,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     ``whole_text`` is the text before, where lines were removed. A document that has nothing else is left without words: the
     next stage still tells near copies by it, then drops it.
     """
+    small_batches(spark)
     left = remove_repeated_lines(docs.withColumn("whole_text", F.col("text")))
     changed = F.col("n_lines_removed") > 0
     n_chars = F.when(changed, F.length("text").cast("long")).otherwise(F.col("n_chars"))
@@ -57,6 +59,7 @@ def _without_copies(docs: DataFrame, classes: DataFrame) -> DataFrame:
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no passage of the benchmark."""
+    small_batches(spark)
     found = items_found(read(spark, sf_dir, "benchmark"), F.col("text"))
     return docs.where(F.size(found) == 0).select(*COLUMNS)
 

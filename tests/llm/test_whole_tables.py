@@ -5,11 +5,13 @@ from __future__ import annotations
 import random
 
 import corpus_pipeline
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from ridelake.llm import queries
 from ridelake.llm.quality_rules import STATISTICS, learn_rules
+from ridelake.llm.session import BATCH_BYTES, fixed
 
 TABLES = ("documents", "pages", "labels", "benchmark")
 ALL = (
@@ -50,6 +52,20 @@ def test_a_planted_rule_is_learned(spark):
     assert rules and rules[0][0].statistic == "word_length" and rules[0][0].above and 8.5 < rules[0][0].threshold < 9.5
 
 
+def test_python_gets_few_long_texts_at_a_time(spark, empty):
+    """Both in the tables that a stage computes itself and in its result, which the caller writes."""
+
+    @F.arrow_udf("long")
+    def together(column: pa.Array) -> pa.Array:
+        return pa.array([column.nbytes] * len(column))
+
+    sizes = spark.range(0, 400, 1, 1).select(F.repeat(F.lit("word "), 20_000).alias("text")).select(together("text").alias("n"))
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    assert fixed(sizes).agg(F.max("n")).first()[0] < 2 * BATCH_BYTES
+    corpus_pipeline.keep_known_languages(spark, queries.read(spark, empty, "documents"), empty)
+    assert sizes.agg(F.max("n")).first()[0] < 2 * BATCH_BYTES
+
+
 def test_the_pipeline_keeps_one_of_near_copies_and_no_fragment(spark, tmp_path):
     rng = random.Random(7)
     line = lambda: " ".join("".join(rng.choices("abcdefghij", k=5)) for _ in range(30))
